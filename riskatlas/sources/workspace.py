@@ -59,3 +59,9 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and continue from the files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
