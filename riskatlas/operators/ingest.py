@@ -75,17 +75,3 @@ def quarantined_records(latest: DataFrame) -> DataFrame:
 def ingest(rows: DataFrame) -> DataFrame:
     """The clean table from raw child rows."""
     return clean_records(latest_versions(rows))
-
-
-def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw rows into stored latest versions (with ``reason``).
-
-    For each record the version with the greatest received_at wins, whether
-    it comes from the store or the batch; merging the same batch twice
-    changes nothing.
-    """
-    incoming = latest_versions(batch).select(*CLEAN_COLUMNS, "reason")
-    both = stored.select(*CLEAN_COLUMNS, "reason").unionByName(incoming)
-    w = Window.partitionBy("record_id").orderBy(F.col("received_at").desc())
-    return both.withColumn("_pick", F.row_number().over(w)).where(
-        F.col("_pick") == 1).drop("_pick")

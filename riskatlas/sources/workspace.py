@@ -65,3 +65,43 @@ def cut_lineage(df):
     """Materialize ``df`` in the shared checkpoint folder and continue from the files."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark, path: str) -> None:
+    """Create an empty marker file (parents included)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def replace_path(spark, staged: str, final: str) -> None:
+    """Move a completely written folder into place, replacing the previous one.
+
+    The previous folder is first renamed aside and removed only after the new
+    one is in place; both were written by this library.
+    """
+    src, fs = _fs(spark, staged)
+    dst, _ = _fs(spark, final)
+    jvm = spark.sparkContext._jvm
+    aside = jvm.org.apache.hadoop.fs.Path(f"{final}.previous-{uuid.uuid4().hex[:8]}")
+    had_previous = fs.exists(dst)
+    if had_previous:
+        fs.rename(dst, aside)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        if had_previous:
+            fs.rename(aside, dst)
+        raise RuntimeError(f"could not move {staged} to {final}")
+    if had_previous:
+        fs.delete(aside, True)
