@@ -63,6 +63,8 @@ class RecordStore:
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def _read(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def versions(self) -> DataFrame:
