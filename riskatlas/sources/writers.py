@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskatlas.sources.workspace import job_dir
@@ -20,3 +22,26 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, path: str | None
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by \
         else spark.read.parquet(path)
+
+
+def write_delimited_file(df: DataFrame, spark: SparkSession, path: str) -> None:
+    """Write ``df`` as one UTF-8, comma-separated file with a header line at ``path``.
+
+    Row order is kept (sort ``df`` first).  The file is written completely
+    in a staging folder and only then moved over the previous file.
+    Nulls are empty fields.
+    """
+    from riskatlas.sources.workspace import replace_path
+
+    staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+    (df.coalesce(1).write.mode("overwrite").option("header", True)
+     .option("encoding", "UTF-8").option("nullValue", "").csv(staging))
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [s.getPath().toString() for s in fs.globStatus(
+        jvm.org.apache.hadoop.fs.Path(f"{staging}/part-*"))]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    replace_path(spark, parts[0], path)
+    fs.delete(folder, True)
