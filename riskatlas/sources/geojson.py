@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskatlas.functions.geometry import parse_multipolygon
+from riskatlas.functions.geometry import with_geometry
 
 
 def feature_schema(properties: T.StructType) -> T.StructType:
@@ -46,10 +46,10 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType,
             *keys, F.inline("features"))
     else:
         raw = spark.read.schema(T.StructType(feature.fields + list(partition_fields))).json(path)
-    return raw.select(
-        *keys, F.col("id").alias("feature_id"), "properties.*",
-        parse_multipolygon(F.col("geometry.type"), F.col("geometry.coordinates"))
-        .alias("geometry"))
+    flat = raw.select(*keys, F.col("id").alias("feature_id"), "properties.*",
+                      F.col("geometry.type").alias("_type"),
+                      F.col("geometry.coordinates").alias("_coords"))
+    return with_geometry(flat, "_type", "_coords").drop("_type", "_coords")
 
 
 def feature_json(feature_id, properties, geometry):

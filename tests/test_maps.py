@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskatlas.functions.geometry import centroid, geometry_problem, net_area, \
-    parse_multipolygon
+from riskatlas.functions.geometry import with_centroid, with_geometry, \
+    with_geometry_problem, with_net_area
 from riskatlas.functions.text import name_key_value
 from riskatlas.plans import maps, panels
 from tests.compare import duck
@@ -22,13 +22,14 @@ TWO_PART = [SQUARE, [[[4, 0], [4, 1], [5, 1], [5, 0], [4, 0]]]]
 
 
 def _features(spark, rows):
-    return spark.createDataFrame(rows, "geometry_type string, coordinates string")
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "_i int, geometry_type string, coordinates string")
 
 
 def _centroids(spark, rows):
-    df = _features(spark, rows).select(
-        centroid(parse_multipolygon(F.col("geometry_type"), F.col("coordinates"))).alias("c"))
-    return [None if r.c is None else (r.c.x, r.c.y) for r in df.collect()]
+    df = with_centroid(with_geometry(_features(spark, rows))).orderBy("_i")
+    return [None if r.centroid_x is None else (r.centroid_x, r.centroid_y)
+            for r in df.collect()]
 
 
 def test_known_centroids(spark):
@@ -58,18 +59,16 @@ def test_geometry_problems_in_order(spark):
             ("Polygon", "[[[0,0],[2,0],[2,2],[0,2]]]"), ("Polygon", "[[[0,0],[2,0],[0,0]]]"),
             ("Polygon", "[[[0,0],[1,1],[2,2],[0,0]]]"), ("Polygon", json.dumps(SQUARE)),
             ("MultiPolygon", json.dumps(TWO_PART)), ("Point", "[1, 2]")]
-    df = _features(spark, rows).select(
-        geometry_problem(F.col("geometry_type"), F.col("coordinates")).alias("p"))
-    assert [r.p for r in df.collect()] == [
+    df = with_geometry_problem(_features(spark, rows)).orderBy("_i")
+    assert [r.problem for r in df.collect()] == [
         "missing", "missing", "unparsable", "unparsable", "unparsable", "open_ring",
         "short_ring", "zero_area", None, None, "unparsable"]
 
 
 def test_net_area_subtracts_holes(spark):
-    df = _features(spark, [("Polygon", json.dumps(HOLED)),
-                           ("MultiPolygon", json.dumps(TWO_PART))]).select(
-        net_area(parse_multipolygon(F.col("geometry_type"), F.col("coordinates"))).alias("a"))
-    assert [r.a for r in df.collect()] == pytest.approx([15.0, 5.0])
+    df = with_net_area(with_geometry(_features(spark, [
+        ("Polygon", json.dumps(HOLED)), ("MultiPolygon", json.dumps(TWO_PART))]))).orderBy("_i")
+    assert [r.net_area for r in df.collect()] == pytest.approx([15.0, 5.0])
 
 
 def _shoelace(geom):
