@@ -22,21 +22,61 @@ ESTIMATE_COLUMNS = ("area_code", "rate", "rate_sd", "n", "region_id", "rate_lowe
 def area_region(records: DataFrame) -> DataFrame:
     """(area_code, region_id): each area's most frequent non-null region, ties to the smallest."""
     counts = records.where(F.col("region_id").isNotNull()).groupBy("area_code", "region_id").count()
-    best = counts.groupBy("area_code").agg(
-        F.max(F.struct(F.col("count"), (-F.col("region_id")).alias("neg"))).alias("_best"))
-    return best.select("area_code", (-F.col("_best.neg")).cast("int").alias("region_id"))
+    return _pick_region(counts, "count")
+
 
+def _pick_region(counts: DataFrame, count_col: str) -> DataFrame:
+    """From (area_code, region_id, count) rows: the most frequent non-null region per area."""
+    best = counts.where(F.col("region_id").isNotNull()).groupBy("area_code").agg(
+        F.max(F.struct(F.col(count_col), (-F.col("region_id")).alias("neg"))).alias("_best"))
+    return best.select("area_code", (-F.col("_best.neg")).cast("int").alias("region_id"))
 
-def with_area_region(stats: DataFrame, records: DataFrame) -> DataFrame:
-    """Attach each area's region to per-area statistics (null when it has none)."""
-    return stats.join(area_region(records), "area_code", "left")
 
+def area_rollup(records: DataFrame, partials, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Aggregate records per area in one shuffle, with each area's usual region.
 
-def area_score_stats(clean: DataFrame) -> DataFrame:
-    """Mean, sample standard deviation and count of scores per area."""
-    return clean.groupBy("area_code").agg(
-        F.avg("score").alias("rate"), F.stddev_samp("score").alias("rate_sd"),
-        F.count(F.lit(1)).alias("n"))
+    Records are first aggregated per (area, region, *keys) - partial
+    aggregation makes a hot area cost one row per task - and that small
+    table gives both the per-area merge of ``partials`` (``(name, agg,
+    merge)`` with merge ``sum``/``min``/``max``) and the area's most
+    frequent region.  Both branches read the same exchange.
+    """
+    merge = {"sum": F.sum, "min": F.min, "max": F.max}
+    fine = records.groupBy("area_code", "region_id", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"), *[a.alias(n) for n, a, _ in partials])
+    per_area = fine.groupBy("area_code").agg(
+        *[merge[m](F.col(n)).alias(n) for n, _, m in partials])
+    regions = _pick_region(fine.groupBy("area_code", "region_id").agg(
+        F.sum("_rows").alias("_rows")), "_rows")
+    return per_area.join(regions, "area_code", "left")
+
+
+def area_statistics(clean: DataFrame) -> DataFrame:
+    """Per area: count, mean and sample sd of scores, and mean score by sex.
+
+    Group variances merge exactly: with group sums s_g, counts n_g and
+    centred sums of squares m_g, the area's centred sum of squares is
+    sum(m_g + s_g^2 / n_g) - (sum s_g)^2 / n.
+    """
+    male, female = F.col("sex") == "M", F.col("sex") == "F"
+    partials = [
+        ("n", F.count(F.lit(1)), "sum"),
+        ("_s", F.sum("score"), "sum"),
+        ("_q", F.var_pop("score") * F.count(F.lit(1)) + F.sum("score") * F.avg("score"), "sum"),
+        ("_sm", F.sum(F.when(male, F.col("score"))), "sum"),
+        ("n_male", F.count_if(male), "sum"),
+        ("_sf", F.sum(F.when(female, F.col("score"))), "sum"),
+        ("n_female", F.count_if(female), "sum"),
+    ]
+    per_area = area_rollup(clean, partials)
+    n = F.col("n").cast("double")
+    m2 = F.greatest(F.col("_q") - F.col("_s") * F.col("_s") / n, F.lit(0.0))
+    return per_area.select(
+        "area_code", "region_id", "n", (F.col("_s") / n).alias("rate"),
+        F.when(F.col("n") > 1, F.sqrt(m2 / (n - F.lit(1.0)))).alias("rate_sd"),
+        F.try_divide(F.col("_sm"), F.col("n_male").cast("double")).alias("rate_male"),
+        F.try_divide(F.col("_sf"), F.col("n_female").cast("double")).alias("rate_female"),
+        "n_male", "n_female")
 
 
 def with_interval(stats: DataFrame, z: float = Z_95) -> DataFrame:
@@ -59,10 +99,14 @@ def classify(stats: DataFrame, value: str = "rate", out: str = "risk_class") ->
     return stats.withColumn(out, equal_interval_class(F.col(value), lo, hi))
 
 
+def estimates_from_statistics(stats: DataFrame) -> DataFrame:
+    """Area estimates (before classification) from ``area_statistics``."""
+    return with_interval(stats.select("area_code", "rate", "rate_sd", "n", "region_id"))
+
+
 def build_area_estimates(clean: DataFrame) -> DataFrame:
     """Area estimates before classification (everything but risk_class)."""
-    stats = with_area_region(area_score_stats(clean), clean)
-    return with_interval(stats)
+    return estimates_from_statistics(area_statistics(clean))
 
 
 def finish_estimates(unclassified: DataFrame) -> DataFrame:
@@ -70,17 +114,16 @@ def finish_estimates(unclassified: DataFrame) -> DataFrame:
     return classify(unclassified).select(*ESTIMATE_COLUMNS)
 
 
+def sex_rates_from_statistics(stats: DataFrame) -> DataFrame:
+    """Rates by sex per area, with the gap, from ``area_statistics``."""
+    return stats.select("area_code", "region_id", "rate_male", "rate_female",
+                        (F.col("rate_male") - F.col("rate_female")).alias("gap"),
+                        "n_male", "n_female")
+
+
 def build_sex_rates(clean: DataFrame) -> DataFrame:
     """Mean score for boys and for girls per area, the gap and the counts."""
-    male, female = F.col("sex") == "M", F.col("sex") == "F"
-    stats = clean.groupBy("area_code").agg(
-        F.avg(F.when(male, F.col("score"))).alias("rate_male"),
-        F.avg(F.when(female, F.col("score"))).alias("rate_female"),
-        F.count_if(male).alias("n_male"), F.count_if(female).alias("n_female"))
-    out = with_area_region(stats, clean)
-    return out.select("area_code", "region_id", "rate_male", "rate_female",
-                      (F.col("rate_male") - F.col("rate_female")).alias("gap"),
-                      "n_male", "n_female")
+    return sex_rates_from_statistics(area_statistics(clean))
 
 
 def surveyed(clean: DataFrame) -> DataFrame:
@@ -91,13 +134,13 @@ def surveyed(clean: DataFrame) -> DataFrame:
 def direct_survey_estimates(clean: DataFrame) -> DataFrame:
     """Direct estimates per area from the surveyed children's observed status."""
     obs = surveyed(clean)
-    stats = obs.groupBy("area_code").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.count_if(F.col("works") == 1).alias("n_working"),
-        F.avg("score").alias("mean_score"),
-        F.count_distinct("household_id").alias("n_households"))
+    stats = _household_rollup(obs, [
+        ("n_obs", F.count(F.lit(1)), "sum"),
+        ("n_working", F.count_if(F.col("works") == 1), "sum"),
+        ("_s", F.sum("score"), "sum"),
+    ]).withColumn("mean_score", F.col("_s") / F.col("n_obs").cast("double")).drop("_s")
     rate = F.col("n_working").cast("double") / F.col("n_obs").cast("double")
-    out = with_area_region(stats, obs).withColumn("direct_rate", rate)
+    out = stats.withColumn("direct_rate", rate)
     return out.select(
         "area_code", "region_id", "n_obs", "n_working", "direct_rate",
         F.sqrt(F.col("direct_rate") * (F.lit(1.0) - F.col("direct_rate"))
@@ -117,15 +160,29 @@ def score_bands(clean: DataFrame, bands: int = 10) -> DataFrame:
 
 def households_per_area(clean: DataFrame) -> DataFrame:
     """Records and distinct households per area."""
-    stats = clean.groupBy("area_code").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_distinct("household_id").alias("n_households"))
-    out = with_area_region(stats, clean)
+    out = _household_rollup(clean, [("n_records", F.count(F.lit(1)), "sum")])
     return out.select("area_code", "region_id", "n_records", "n_households",
                       (F.col("n_records") / F.col("n_households").cast("double"))
                       .alias("children_per_household"))
 
 
+def _household_rollup(records: DataFrame, partials) -> DataFrame:
+    """``area_rollup`` plus the number of distinct households per area.
+
+    Records are grouped once per (area, region, household); households are
+    then counted per area from that table, which every branch reads.
+    """
+    merge = {"sum": F.sum, "min": F.min, "max": F.max}
+    fine = records.groupBy("area_code", "region_id", "household_id").agg(
+        F.count(F.lit(1)).alias("_rows"), *[a.alias(n) for n, a, _ in partials])
+    per_area = fine.groupBy("area_code").agg(
+        *[merge[m](F.col(n)).alias(n) for n, _, m in partials],
+        F.count_distinct("household_id").alias("n_households"))
+    regions = _pick_region(fine.groupBy("area_code", "region_id").agg(
+        F.sum("_rows").alias("_rows")), "_rows")
+    return per_area.join(regions, "area_code", "left")
+
+
 def scope_prevalence(clean: DataFrame) -> DataFrame:
     """Person-weighted prevalence per scope, overall and by sex, and expected working."""
     male, female = F.col("sex") == "M", F.col("sex") == "F"

@@ -82,10 +82,11 @@ def build_population_profile(clean: DataFrame) -> DataFrame:
     return agg.select(*_profile_columns("scope_id"))
 
 
-def area_profile(clean: DataFrame, region_of_area: DataFrame) -> DataFrame:
-    """The same profile per area; ``region_of_area`` gives each area's region."""
-    agg = clean.groupBy("area_code").agg(*[a.alias(n) for n, a, _ in _profile_partials()])
-    out = agg.join(region_of_area, "area_code", "left")
+def area_profile(clean: DataFrame) -> DataFrame:
+    """The same profile per area, with each area's most frequent region."""
+    from riskatlas.operators.estimates import area_rollup
+
+    out = area_rollup(clean, _profile_partials())
     cols = _profile_columns("area_code")
     return out.select(cols[0], F.col("region_id"), *cols[1:])
 

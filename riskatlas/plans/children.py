@@ -53,8 +53,7 @@ def build_population_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population profile of every area from child records."""
-    clean = load_clean(spark, base_dir)
-    return profile.area_profile(clean, estimates.area_region(clean))
+    return profile.area_profile(load_clean(spark, base_dir))
 
 
 def prevalence_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,9 +83,9 @@ def scope_prevalence_from_children(spark: SparkSession, base_dir: str) -> DataFr
 
 def children_scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline indicators per scope over areas built from child records."""
-    clean = load_clean(spark, base_dir)
-    est = built_estimates(clean)
-    sex = estimates.build_sex_rates(clean).select("area_code", "rate_male", "rate_female")
+    stats = cut_lineage(estimates.area_statistics(load_clean(spark, base_dir)))
+    est = estimates.finish_estimates(estimates.estimates_from_statistics(stats))
+    sex = stats.select("area_code", "rate_male", "rate_female")
     return summaries.kpis_by_scope(est.join(sex, "area_code", "left"), with_unclassified=False)
 
 

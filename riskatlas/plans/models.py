@@ -31,7 +31,7 @@ def model_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = cut_lineage(load_clean(spark, base_dir))
     model = models.fit_work_risk(clean)
     scored = models.score_records(model, clean).withColumn("score", F.col("prob")).select(
-        "area_code", "region_id", "score")
+        "area_code", "region_id", "sex", "score")
     built = cut_lineage(estimates.build_area_estimates(scored))
     return estimates.finish_estimates(built)
 
