@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskatlas.functions.classes import equal_interval_class
 from riskatlas.operators.scopes import aggregate_by_scope
+from riskatlas.sources.workspace import cut_lineage
 
 Z_95 = 1.96
 
@@ -33,22 +34,22 @@ def _pick_region(counts: DataFrame, count_col: str) -> DataFrame:
 
 
 def area_rollup(records: DataFrame, partials, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Aggregate records per area in one shuffle, with each area's usual region.
+    """Aggregate records per area in one chain of aggregations, with each area's region.
 
-    Records are first aggregated per (area, region, *keys) - partial
-    aggregation makes a hot area cost one row per task - and that small
-    table gives both the per-area merge of ``partials`` (``(name, agg,
-    merge)`` with merge ``sum``/``min``/``max``) and the area's most
-    frequent region.  Both branches read the same exchange.
+    Records are first aggregated per (area, region) - partial aggregation
+    makes a hot area cost one row per task - and one aggregation of that
+    small table merges ``partials`` (``(name, agg, merge)`` with merge
+    ``sum``/``min``/``max``) and picks the most frequent non-null region
+    (ties to the smallest).  The records are shuffled once.
     """
     merge = {"sum": F.sum, "min": F.min, "max": F.max}
     fine = records.groupBy("area_code", "region_id", *keys).agg(
         F.count(F.lit(1)).alias("_rows"), *[a.alias(n) for n, a, _ in partials])
+    best = F.max(F.when(F.col("region_id").isNotNull(), F.struct(
+        F.col("_rows"), (-F.col("region_id")).alias("neg"))))
     per_area = fine.groupBy("area_code").agg(
-        *[merge[m](F.col(n)).alias(n) for n, _, m in partials])
-    regions = _pick_region(fine.groupBy("area_code", "region_id").agg(
-        F.sum("_rows").alias("_rows")), "_rows")
-    return per_area.join(regions, "area_code", "left")
+        *[merge[m](F.col(n)).alias(n) for n, _, m in partials], best.alias("_best"))
+    return per_area.withColumn("region_id", (-F.col("_best.neg")).cast("int")).drop("_best")
 
 
 def area_statistics(clean: DataFrame) -> DataFrame:
@@ -170,11 +171,12 @@ def _household_rollup(records: DataFrame, partials) -> DataFrame:
     """``area_rollup`` plus the number of distinct households per area.
 
     Records are grouped once per (area, region, household); households are
-    then counted per area from that table, which every branch reads.
+    then counted per area from that stored table, and regions picked from it.
     """
     merge = {"sum": F.sum, "min": F.min, "max": F.max}
-    fine = records.groupBy("area_code", "region_id", "household_id").agg(
-        F.count(F.lit(1)).alias("_rows"), *[a.alias(n) for n, a, _ in partials])
+    # Materialized once: both branches below read it, so records shuffle once.
+    fine = cut_lineage(records.groupBy("area_code", "region_id", "household_id").agg(
+        F.count(F.lit(1)).alias("_rows"), *[a.alias(n) for n, a, _ in partials]))
     per_area = fine.groupBy("area_code").agg(
         *[merge[m](F.col(n)).alias(n) for n, _, m in partials],
         F.count_distinct("household_id").alias("n_households"))
