@@ -1,4 +1,4 @@
-"""Geometry and map jobs: hand-built shapes, brute-force references, round trips."""
+"""Geometry and map jobs: hand-built shapes, brute-force versions, round trips."""
 
 from __future__ import annotations
 
