@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskatlas.operators.scopes import NATION
+from riskatlas.operators.scopes import scope_array
 
 # KLL accuracy parameter; rank error is about 0.3% of n at this size.
 KLL_K = 1000
@@ -30,12 +30,12 @@ def score_quantiles_by_scope(clean: DataFrame, probs=(0.1, 0.25, 0.5, 0.75, 0.9)
     per_region = clean.groupBy(F.col("region_id").cast("int").alias("region_id")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.kll_sketch_agg_double("score", F.lit(k)).alias("_sketch"))
-    regions = per_region.where(F.col("region_id").isNotNull()).withColumnRenamed(
-        "region_id", "scope_id")
-    nation = per_region.agg(F.sum("n_records").alias("n_records"),
-                            F.kll_merge_agg_double("_sketch").alias("_sketch")).withColumn(
-        "scope_id", F.lit(NATION))
-    scoped = regions.unionByName(nation)
+    # Each small regional row goes to its region and to the nation; the
+    # nation's sketch is the merge of the regional ones.
+    scoped = per_region.select("*", F.explode(scope_array(F.col("region_id"))).alias(
+        "scope_id")).groupBy("scope_id").agg(
+        F.sum("n_records").alias("n_records"),
+        F.kll_merge_agg_double("_sketch").alias("_sketch"))
     names = [f"p{int(round(p * 100))}" for p in probs]
     return scoped.select(F.col("scope_id").cast("int"), "n_records",
                          *[_quantile("_sketch", p).alias(n) for n, p in zip(names, probs)])

@@ -6,7 +6,7 @@ Two ways to evaluate "per scope":
   It suits area-level tables and per-scope windows.
 * ``aggregate_by_scope`` aggregates once per region and derives the nation
   from the regional partial results, so person-level rows are read and
-  shuffled once and the national row costs a few dozen rows of extra work.
+  shuffled once and the national row costs a few rows of extra work.
 """
 
 from __future__ import annotations
@@ -38,20 +38,19 @@ _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 def aggregate_by_scope(df: DataFrame, partials: Sequence[tuple[str, Column, str]],
                        keys: Iterable[str] = (), region_col: str = "region_id",
                        scope_col: str = "scope_id") -> DataFrame:
-    """Aggregate per region and for the nation in one scan.
+    """Aggregate per region and for the nation in one scan and one chain.
 
     ``partials`` holds ``(name, aggregate, merge)`` where ``merge`` is
     ``"sum"``, ``"min"`` or ``"max"``: how regional results combine into the
-    national one.  Rows with a null region count only in scope 0.  Sums are
-    returned as they combine; callers divide afterwards.
+    national one.  Rows are aggregated once per region (partially before
+    the shuffle); each small regional row is then copied to its scopes and
+    merged, so the input is read and shuffled once.  Rows with a null region
+    count only in scope 0.  Sums are returned as they combine; callers
+    divide afterwards.
     """
     keys = list(keys)
-    per_region = df.groupBy(F.col(region_col).alias("_region"), *keys).agg(
+    per_region = df.groupBy(F.col(region_col).cast("int").alias("_region"), *keys).agg(
         *[agg.alias(name) for name, agg, _ in partials])
-    regions = (per_region.where(F.col("_region").isNotNull() & (F.col("_region") != NATION))
-               .withColumnRenamed("_region", scope_col))
-    nation = per_region.groupBy(*keys).agg(
-        *[_MERGE[merge](F.col(name)).alias(name) for name, _, merge in partials]
-    ).withColumn(scope_col, F.lit(NATION))
-    out = regions.unionByName(nation)
-    return out.withColumn(scope_col, F.col(scope_col).cast("int"))
+    scoped = per_region.select("*", F.explode(scope_array(F.col("_region"))).alias(scope_col))
+    return scoped.groupBy(scope_col, *keys).agg(
+        *[_MERGE[merge](F.col(name)).alias(name) for name, _, merge in partials])
