@@ -62,9 +62,17 @@ def ensure_local_dir(path: str) -> None:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and continue from the files."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` in the shared checkpoint folder and continue from the files.
+
+    The rows are written once as Parquet below ``spark.checkpoint.dir`` and
+    read back, so later steps (and retries after a lost executor) start from
+    the stored files.  Unlike ``Dataset.checkpoint`` on an uncached plan,
+    the plan is computed only once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/riskatlas/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark, path: str):
