@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.sources.workspace import cut_lineage
+
 # monotonically_increasing_id keeps the record number in the low 33 bits.
 _ROW_BITS = 33
 
@@ -32,8 +34,10 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    rid = ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_slice", F.shiftright(F.col("_rid"), _ROW_BITS))
+    # Stored once: the per-slice counts and the numbered rows must come from
+    # the same range partitioning (its bounds are sampled at run time).
+    rid = cut_lineage(ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_slice", F.shiftright(F.col("_rid"), _ROW_BITS)))
     slices = rid.groupBy("_slice", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
     by_group = Window.partitionBy(*group_cols)
