@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskatlas.functions.classes import CLASS_LABELS, equal_interval_class, normalize_class
@@ -93,8 +93,13 @@ def validate_area_estimates(estimates: DataFrame, tol: float = 1e-9) -> DataFram
     interval_ok = F.coalesce(present & _within(F.col("rate_lower"), F.col("rate") - half, tol)
                              & _within(F.col("rate_upper"), F.col("rate") + half, tol),
                              F.lit(False))
-    # A code repeats only a few times, so the per-code window stays small.
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("area_code"))
+    # Rows per code as a (partially aggregated) count joined back: a code
+    # holding a large share of the rows is split by the skew-join handling,
+    # where a window would sort the whole group in one task.
+    per_code = df.groupBy("area_code").agg(F.count(F.lit(1)).alias("key_rows"))
+    key_rows = F.col("key_rows")
+    df = df.join(per_code, df["area_code"].eqNullSafe(per_code["area_code"]), "left").drop(
+        per_code["area_code"])
     out = df.select(
         "area_code", "region_id", "rate",
         F.col("rate").isNull().alias("rate_missing"),

@@ -177,21 +177,23 @@ class _DailyIntake(_StoreJob):
 
     def intake_counts(self, batch: DataFrame) -> DataFrame:
         from pyspark.sql import Window
-        ids = batch.select("record_id").distinct()
+        # Copies of a delivery are identical rows: collapse them first, with
+        # partial aggregation, so a large group of copies costs one row per task.
+        versions = batch.groupBy("record_id", "received_at", "recorded_at", "region_id").agg(
+            F.count(F.lit(1)).alias("_rows"))
+        ids = versions.select("record_id").distinct()
         prior = self.store.versions().join(ids, "record_id", "left_semi").select(
             "record_id", F.col("received_at").alias("_prior"))
-        rows = batch.join(prior, "record_id", "left")
+        rows = versions.join(prior, "record_id", "left")
         new = F.col("_prior").isNull() | (F.col("received_at") > F.col("_prior"))
-        first_copy = F.row_number().over(
-            Window.partitionBy("record_id", "received_at").orderBy(F.lit(1))) == 1
         earliest_new = F.min(F.when(new, F.col("received_at"))).over(
             Window.partitionBy("record_id"))
-        rows = rows.withColumn("_version", new & first_copy).withColumn(
+        rows = rows.withColumn("_version", new).withColumn(
             "_correction", F.col("_prior").isNotNull()
             | (F.col("received_at") > earliest_new))
         return rows.groupBy(utc_day("received_at").alias("day"),
                             F.col("region_id").cast("int").alias("region_id")).agg(
-            F.count(F.lit(1)).alias("n_rows"),
+            F.sum("_rows").alias("n_rows"),
             F.count_if(F.col("_version")).alias("n_versions"),
             F.count_if(F.col("_version") & F.col("_correction")).alias("n_corrections"),
             F.count_if(F.col("_version") & _late(F.col("received_at"), F.col("recorded_at"),
