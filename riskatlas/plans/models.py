@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskatlas.functions.classes import normalize_class
 from riskatlas.functions.codes import nan_to_null, normalize_code
 from riskatlas.operators import estimates, models
-from riskatlas.plans.children import load_clean
+from riskatlas.plans.children import built_estimates, load_clean
 from riskatlas.sources import tables
 from riskatlas.sources.workspace import cut_lineage, job_dir
 from riskatlas.sources.writers import write_table
@@ -49,7 +50,7 @@ def fit_area_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred.select("record_id", "area_code", F.col("u").alias("area_effect"), "prob")
 
 
-def shrink_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+def shrunk_rates(clean: DataFrame, delivered_estimates: DataFrame) -> DataFrame:
     """Fay-Herriot shrinkage of direct survey rates toward a regression on area covariates.
 
     Covariates: a constant and the delivered model rate of the area (its
@@ -57,9 +58,8 @@ def shrink_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     rate, p(1-p)/n, so areas with 0 or all working still get a variance.
     Areas without surveyed children get the regression (synthetic) value.
     """
-    clean = cut_lineage(load_clean(spark, base_dir))
     direct = estimates.direct_survey_estimates(clean)
-    delivered = tables.area_estimates(spark, base_dir).groupBy(
+    delivered = delivered_estimates.groupBy(
         normalize_code("area_code").alias("area_code")).agg(
         F.avg(nan_to_null("rate")).alias("delivered_rate"))
     pooled = direct.select(F.sum("n_working") / F.sum("n_obs").cast("double")).scalar()
@@ -82,3 +82,44 @@ def shrink_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
         "delivered_rate", "synthetic", "gamma", eblup.alias("shrunk_rate"),
         (F.col("gamma") * F.col("psi")).alias("mse_leading"),
         F.lit(a).alias("model_var"))
+
+
+def shrink_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fay-Herriot shrinkage of direct survey rates (see ``shrunk_rates``)."""
+    clean = cut_lineage(load_clean(spark, base_dir))
+    return shrunk_rates(clean, tables.area_estimates(spark, base_dir))
+
+
+def area_rate_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area's prevalence from each source side by side, to choose what to report.
+
+    One row per area code found in the delivered estimates or in the child
+    records: the delivered rate (mean over delivered rows) and class, the
+    rate and class built from child records, the direct survey rate with
+    its sample size, and the shrunk rate; ``spread`` is the largest minus
+    the smallest of the available rates, and ``class_agrees`` whether the
+    delivered and built classes are the same.
+    """
+    clean = cut_lineage(load_clean(spark, base_dir))
+    delivered_raw = tables.area_estimates(spark, base_dir)
+    delivered = delivered_raw.groupBy(normalize_code("area_code").alias("area_code")).agg(
+        F.count(F.lit(1)).alias("delivered_rows"),
+        F.avg(nan_to_null("rate")).alias("delivered_rate"),
+        F.max_by(normalize_class("risk_class"), nan_to_null("rate")).alias("delivered_class"))
+    built = built_estimates(clean).select(
+        "area_code", F.col("region_id").alias("built_region"),
+        F.col("rate").alias("built_rate"), F.col("risk_class").alias("built_class"),
+        F.col("n").alias("built_n"))
+    shrunk = shrunk_rates(clean, delivered_raw).select(
+        "area_code", F.col("region_id").alias("survey_region"), "direct_rate", "n_obs",
+        "shrunk_rate")
+    both = delivered.join(built, "area_code", "full_outer").join(shrunk, "area_code", "left")
+    rates = [F.col(c) for c in ("delivered_rate", "built_rate", "direct_rate", "shrunk_rate")]
+    return both.select(
+        "area_code", F.coalesce("built_region", "survey_region").alias("region_id"),
+        F.coalesce("delivered_rows", F.lit(0)).cast("long").alias("delivered_rows"),
+        "delivered_rate", "delivered_class", "built_n", "built_rate", "built_class",
+        F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"), "direct_rate", "shrunk_rate",
+        (F.greatest(*rates) - F.least(*rates)).alias("spread"),
+        F.coalesce(F.col("delivered_class") == F.col("built_class"), F.lit(False))
+        .alias("class_agrees"))

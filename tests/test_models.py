@@ -93,3 +93,21 @@ def test_shrinkage_matches_numpy(spark, request, folder):
     lo = np.minimum(fit.direct_rate, fit.synthetic) - 1e-12
     hi = np.maximum(fit.direct_rate, fit.synthetic) + 1e-12
     assert ((fit.shrunk_rate >= lo) & (fit.shrunk_rate <= hi)).all()
+
+
+def test_area_rate_comparison_lines_up_sources(spark, odd):
+    got = models.area_rate_comparison(spark, odd).toPandas().set_index("area_code")
+    built = duck(odd, children.BUILD_AREA_ESTIMATES_SQL).set_index("area_code")
+    shrunk = models.shrink_area_rates(spark, odd).toPandas().set_index("area_code")
+    assert got.index.is_unique
+    assert set(built.index) <= set(got.index)
+    common = built.index
+    assert got.loc[common, "built_rate"].to_numpy() == pytest.approx(
+        built.loc[common, "rate"].to_numpy(), rel=1e-9)
+    assert (got.loc[common, "built_class"] == built.loc[common, "risk_class"]).all()
+    with_shrunk = got[got.shrunk_rate.notna()]
+    assert with_shrunk.shrunk_rate.to_numpy() == pytest.approx(
+        shrunk.loc[with_shrunk.index, "shrunk_rate"].to_numpy(), rel=1e-6)
+    rates = got[["delivered_rate", "built_rate", "direct_rate", "shrunk_rate"]]
+    spread = rates.max(axis=1) - rates.min(axis=1)
+    assert got.spread.to_numpy() == pytest.approx(spread.to_numpy(), abs=1e-12, nan_ok=True)
