@@ -47,14 +47,6 @@ def class_colour(col: Column | str) -> Column:
     return expr
 
 
-def class_domain(spark):
-    """The five classes as a tiny dimension: class_order int, risk_class string."""
-    return spark.createDataFrame(
-        [(i + 1, label) for i, label in enumerate(CLASS_LABELS)],
-        "class_order int, risk_class string",
-    )
-
-
 def equal_interval_class(value: Column, lo: Column, hi: Column, k: int = 5) -> Column:
     """Equal-interval class of ``value`` between ``lo`` and ``hi``.
 

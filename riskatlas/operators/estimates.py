@@ -20,12 +20,6 @@ ESTIMATE_COLUMNS = ("area_code", "rate", "rate_sd", "n", "region_id", "rate_lowe
                     "rate_upper", "risk_class", "expected_cases")
 
 
-def area_region(records: DataFrame) -> DataFrame:
-    """(area_code, region_id): each area's most frequent non-null region, ties to the smallest."""
-    counts = records.where(F.col("region_id").isNotNull()).groupBy("area_code", "region_id").count()
-    return _pick_region(counts, "count")
-
-
 def _pick_region(counts: DataFrame, count_col: str) -> DataFrame:
     """From (area_code, region_id, count) rows: the most frequent non-null region per area."""
     best = counts.where(F.col("region_id").isNotNull()).groupBy("area_code").agg(

@@ -8,7 +8,6 @@ checkpoint folder so that later calls agree.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,18 +47,10 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
 
 def cut_lineage(df):
     """Materialize ``df`` in the shared checkpoint folder and continue from the files.

@@ -8,7 +8,6 @@ import unicodedata
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from riskatlas.functions.geometry import with_centroid, with_geometry, \
     with_geometry_problem, with_net_area
