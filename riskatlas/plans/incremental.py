@@ -54,13 +54,15 @@ def changed_areas(changes: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def update_estimates(stored: DataFrame, clean: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recompute the touched areas from clean records and re-class where needed.
+def update_estimates(stored: DataFrame, touched_clean: DataFrame,
+                     touched: DataFrame) -> DataFrame:
+    """Recompute the touched areas from their clean records and re-class where needed.
 
+    ``touched_clean`` holds the clean records of the ``touched`` areas.
     Untouched areas keep their row; their class changes only when the overall
     minimum or maximum rate moved.
     """
-    fresh = estimates.build_area_estimates(clean.join(touched, "area_code", "left_semi"))
+    fresh = estimates.build_area_estimates(touched_clean)
     kept = stored.join(touched, "area_code", "left_anti")
     cols = [c for c in estimates.ESTIMATE_COLUMNS if c != "risk_class"]
     merged = cut_lineage(
@@ -90,6 +92,7 @@ def incremental_area_estimates(spark: SparkSession, base_dir: str,
         .write.mode("overwrite").parquet(est_path)
     changes = store.merge(batch)
     stored = spark.read.parquet(est_path)
-    updated = cut_lineage(update_estimates(stored, store.clean(), changed_areas(changes)))
+    touched = cut_lineage(changed_areas(changes))
+    updated = cut_lineage(update_estimates(stored, store.clean_in_areas(touched), touched))
     updated.write.mode("overwrite").parquet(est_path)
     return spark.read.parquet(est_path)

@@ -24,6 +24,9 @@ from riskatlas.sources.schemas import CHILDREN
 from riskatlas.sources.workspace import cut_lineage, path_exists
 
 DEFAULT_BUCKETS = 64
+
+# Up to this many touched areas are passed to the scan as a literal list.
+MAX_LISTED_AREAS = 10_000
 STORED = (*CLEAN_COLUMNS, "reason")
 STORE_SCHEMA = T.StructType(CHILDREN.fields + [T.StructField("reason", T.StringType()),
                                                T.StructField("bucket", T.IntegerType())])
@@ -74,13 +77,27 @@ class RecordStore:
     def clean(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
+    def clean_in_areas(self, areas: DataFrame, max_listed: int = MAX_LISTED_AREAS) -> DataFrame:
+        """Clean records of the given areas (a DataFrame with ``area_code``).
+
+        When at most ``max_listed`` areas are given, they become a literal
+        filter that reaches the Parquet scan and skips row groups of other
+        areas; more areas fall back to a semi-join.
+        """
+        codes = [r.area_code for r in areas.select("area_code").limit(max_listed + 1).collect()]
+        if len(codes) <= max_listed:
+            return self.clean().where(F.col("area_code").isin(codes))
+        return self.clean().join(areas, "area_code", "left_semi")
+
     def quarantine(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNotNull()).select(
             "record_id", "received_at", "reason")
 
     def _write(self, df: DataFrame, dynamic: bool) -> None:
         out = df.withColumn("bucket", bucket_of(F.col("record_id"), self.buckets))
-        out = out.repartition("bucket").sortWithinPartitions("area_code")
+        # Sorted by area inside each bucket, so row-group statistics let an
+        # area filter skip most of the file (see ``clean_in_areas``).
+        out = out.repartition("bucket").sortWithinPartitions("bucket", "area_code")
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy("bucket").parquet(self.path))

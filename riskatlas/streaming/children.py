@@ -93,9 +93,8 @@ AREA_COUNTS = T.StructType([
 
 class _AreaCounts(_StoreJob):
     def after_merge(self, changes, batch_id):
-        touched = changed_areas(changes)
-        fresh = self.store.clean().join(touched, "area_code", "left_semi").groupBy(
-            "area_code").agg(F.count(F.lit(1)).alias("n_records"),
+        touched = cut_lineage(changed_areas(changes))
+        fresh = self.store.clean_in_areas(touched).groupBy("area_code").agg(F.count(F.lit(1)).alias("n_records"),
                              F.avg("score").alias("mean_score"),
                              F.max("received_at").alias("last_received_at"))
         _upsert(self.spark, f"{self.state}/area_counts", AREA_COUNTS, fresh, touched,
@@ -116,7 +115,8 @@ class _AreaEstimates(_StoreJob):
 
     def after_merge(self, changes, batch_id):
         stored = _table(self.spark, self.estimates_path(), BUILT_AREA_ESTIMATES)
-        updated = update_estimates(stored, self.store.clean(), changed_areas(changes))
+        touched = cut_lineage(changed_areas(changes))
+        updated = update_estimates(stored, self.store.clean_in_areas(touched), touched)
         _replace(updated, self.estimates_path())
 
 
@@ -135,9 +135,8 @@ KPI_COLUMNS = ("scope_id", "mean_rate", "mean_male", "mean_female", "n_areas", "
 class _ScopeKpis(_AreaEstimates):
     def after_merge(self, changes, batch_id):
         super().after_merge(changes, batch_id)
-        touched = changed_areas(changes)
-        fresh = estimates.build_sex_rates(
-            self.store.clean().join(touched, "area_code", "left_semi"))
+        touched = cut_lineage(changed_areas(changes))
+        fresh = estimates.build_sex_rates(self.store.clean_in_areas(touched))
         sex_path = f"{self.state}/sex_rates"
         _upsert(self.spark, sex_path, BUILT_SEX_RATES, fresh, touched, "area_code")
         est = _table(self.spark, self.estimates_path(), BUILT_AREA_ESTIMATES)
