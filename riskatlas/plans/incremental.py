@@ -15,7 +15,7 @@ from riskatlas.functions.classes import equal_interval_class
 from riskatlas.operators import estimates
 from riskatlas.sources import tables
 from riskatlas.sources.record_store import RecordStore
-from riskatlas.sources.workspace import cut_lineage, fresh_dir
+from riskatlas.sources.workspace import cut_lineage, fresh_dir, overwrite_from_stage
 
 BATCH_SHARE = 0.2
 
@@ -93,6 +93,6 @@ def incremental_area_estimates(spark: SparkSession, base_dir: str,
     changes = store.merge(batch)
     stored = spark.read.parquet(est_path)
     touched = cut_lineage(changed_areas(changes))
-    updated = cut_lineage(update_estimates(stored, store.clean_in_areas(touched), touched))
-    updated.write.mode("overwrite").parquet(est_path)
+    overwrite_from_stage(update_estimates(stored, store.clean_in_areas(touched), touched),
+                         est_path)
     return spark.read.parquet(est_path)

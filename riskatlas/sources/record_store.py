@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from riskatlas.operators.ingest import CLEAN_COLUMNS, with_reason
 from riskatlas.sources.schemas import CHILDREN
-from riskatlas.sources.workspace import cut_lineage, path_exists
+from riskatlas.sources.workspace import cut_lineage, drop_stage, path_exists, stage
 
 DEFAULT_BUCKETS = 64
 
@@ -93,12 +93,14 @@ class RecordStore:
         return self.versions().where(F.col("reason").isNotNull()).select(
             "record_id", "received_at", "reason")
 
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
+    def _layout(self, df: DataFrame) -> DataFrame:
         out = df.withColumn("bucket", bucket_of(F.col("record_id"), self.buckets))
         # Sorted by area inside each bucket, so row-group statistics let an
         # area filter skip most of the file (see ``clean_in_areas``).
-        out = out.repartition("bucket").sortWithinPartitions("bucket", "area_code")
-        (out.write.mode("overwrite")
+        return out.repartition("bucket").sortWithinPartitions("bucket", "area_code")
+
+    def _write(self, df: DataFrame, dynamic: bool) -> None:
+        (self._layout(df).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy("bucket").parquet(self.path))
 
@@ -143,8 +145,10 @@ class RecordStore:
                    .join(F.broadcast(touched), "bucket", "left_semi")
                    .join(keyed.select("record_id"), "record_id", "left_anti")
                    .select(*STORED))
-        # Materialize before overwriting the folder it was read from.
-        self._write(cut_lineage(current.unionByName(new)), dynamic=True)
+        # Staged before overwriting the folders it was read from.
+        staged, stage_path = stage(current.unionByName(new))
+        self._write(staged, dynamic=True)
+        drop_stage(self.spark, stage_path)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge raw rows in one step; returns the (materialized) changes."""

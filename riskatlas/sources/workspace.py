@@ -60,10 +60,40 @@ def cut_lineage(df):
     the stored files.  Unlike ``Dataset.checkpoint`` on an uncached plan,
     the plan is computed only once.
     """
+    return stage(df)[0]
+
+
+def stage(df):
+    """Write ``df`` once as a stage table; returns (the table read back, its folder)."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/riskatlas/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def drop_stage(spark, path: str) -> None:
+    """Remove a stage folder made by ``stage`` in this run, once nothing reads it."""
+    if "/riskatlas/stages/" not in path:
+        raise ValueError(f"not a stage folder: {path}")
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def overwrite_from_stage(df, path: str, **write_options) -> None:
+    """Overwrite ``path`` with ``df`` even when ``df`` reads from ``path``.
+
+    The rows are staged first, written over the target, and the stage is
+    removed.
+    """
+    staged, stage_path = stage(df)
+    writer = staged.write.mode("overwrite")
+    partition_by = write_options.pop("partition_by", None)
+    for k, v in write_options.items():
+        writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    drop_stage(df.sparkSession, stage_path)
 
 
 def _fs(spark, path: str):

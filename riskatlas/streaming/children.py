@@ -17,7 +17,7 @@ from riskatlas.operators import estimates, summaries
 from riskatlas.plans.incremental import changed_areas, update_estimates
 from riskatlas.sources.record_store import RecordStore
 from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES, BUILT_SEX_RATES, CHILDREN
-from riskatlas.sources.workspace import cut_lineage, path_exists
+from riskatlas.sources.workspace import cut_lineage, overwrite_from_stage, path_exists
 from riskatlas.streaming.runner import BatchLog, children_stream, run_available, run_to_files
 
 # Copies of one delivery share received_at, so a short watermark delay is
@@ -41,8 +41,8 @@ def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a small derived table from a materialized copy."""
-    cut_lineage(df).write.mode("overwrite").parquet(path)
+    """Overwrite a small derived table (which ``df`` may read) through a stage."""
+    overwrite_from_stage(df, path)
     return df.sparkSession.read.parquet(path)
 
 
