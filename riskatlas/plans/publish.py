@@ -30,9 +30,10 @@ def publish_estimate_files(spark: SparkSession, base_dir: str,
     estimates file read back with its declared types and a 1-based ``line``.
     """
     out = out_dir or job_dir(spark, "published")
-    clean = cut_lineage(load_clean(spark, base_dir))
-    est = built_estimates(clean)
-    sex = estimates.build_sex_rates(clean).select(*SEX_FILE_COLUMNS)
+    # One pass over the records gives both files' rows (area-level, stored once).
+    stats = cut_lineage(estimates.area_statistics(load_clean(spark, base_dir)))
+    est = estimates.finish_estimates(estimates.estimates_from_statistics(stats))
+    sex = estimates.sex_rates_from_statistics(stats).select(*SEX_FILE_COLUMNS)
     est_file, sex_file = f"{out}/area_estimates.csv", f"{out}/sex_rates.csv"
     write_delimited_file(est.orderBy(*_estimate_order()), spark, est_file)
     write_delimited_file(sex.orderBy("area_code"), spark, sex_file)
