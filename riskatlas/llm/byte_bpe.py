@@ -248,7 +248,7 @@ def decode_tokens(frame: DataFrame, rank_file: str, token_ids: str = "token_ids"
 
     frame = add_text_columns(frame, token_ids, [StructField("decoded", BinaryType())],
                              compute, keep)
-    return frame.withColumn("decoded", F.decode("decoded", F.lit("UTF-8")))
+    return frame.withColumn("decoded", F.decode("decoded", "UTF-8"))
 
 
 def count_tokens(docs: DataFrame, rank_file: str, text: str = "text",

@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.llm.components import connected_components
 from riskatlas.llm.frames import safe_names
-from riskatlas.llm.set_links import linked_by_difference, shared_buckets
+from riskatlas.llm.set_links import central_nodes, pair_nodes, shared_buckets
 from riskatlas.llm.text_arrays import column_bytes, mix, text_groups
 from riskatlas.sources.workspace import cut_lineage
 
 SHINGLE_CHARACTERS = 7
-#: 10 bands of 4 values find a pair of similarity 0.8 with probability 0.995.
-BANDS, BAND_VALUES = 10, 4
+#: 8 bands of 3 values find a pair of similarity 0.8 with probability 0.997.
+BANDS, BAND_VALUES = 8, 3
 _VALUES = BANDS * BAND_VALUES
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -97,29 +98,91 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
 
 
-def _shingle_sets(lines: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Compare ``center`` and ``node``: their set sizes, the shingles in one only, the verdict."""
+    names = ["center", "node", "size", "center_size", "differ", "linked"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = column_bytes(batch.column("line"))
-            for low, high in text_groups(offsets):
-                hashes, bounds = character_shingles(data[offsets[low]:offsets[high]],
-                                                    offsets[low:high + 1] - offsets[low])
-                sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            own, center = (column_bytes(batch.column(c)) for c in ("line", "center_line"))
+            for low, high in text_groups(own[1] + center[1]):
+                sides = []
+                for data, offsets in (own, center):
+                    hashes, bounds = character_shingles(data[offsets[low]:offsets[high]],
+                                                        offsets[low:high + 1] - offsets[low])
+                    sides.append([np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])])
+                differ = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sides)]
+                count = np.array([len(d) for d in differ])
+                size, center_size = (np.array([len(s) for s in side]) for side in sides)
+                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                linked = count * (100 + percent) <= (size + center_size) * (100 - percent)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(low, high - low),
-                     pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))],
-                    names=["node", "items"])
+                    [batch.column(c).slice(low, high - low) for c in ("center", "node")]
+                    + [pa.array(size), pa.array(center_size),
+                       pa.ListArray.from_arrays(ends, np.concatenate(differ).view(np.int64)),
+                       pa.array(linked)], names=names)
 
-    return lines.select("node", "line").mapInArrow(run, "node long, items array<long>")
+    center = lines.select(F.col("node").alias("center"), F.col("line").alias("center_line"))
+    return pairs.join(lines, "node").join(center, "center").select(
+        "center", "node", "line", "center_line").mapInArrow(
+        run, "center long, node long, size long, center_size long, differ array<long>, linked boolean")
+
+
+def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components whose differences to one centre may agree enough.
+
+    With d items in which a set differs from the centre, two sets of sizes m
+    and n are similar only if they share (d1 + d2 - (m + n) * (100 - percent) /
+    (100 + percent)) / 2 of these items.  Items are ordered from rare to common
+    within the centre's members; what follows the first shared one must suffice.
+    """
+    group = known.select("node", F.col("component").alias("group"))
+    center_group = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
+    told = (compared.join(group, "node", "left").join(center_group, "center", "left")
+            .withColumn("group", F.coalesce("group", "node"))
+            .withColumn("stray", F.col("group") != F.coalesce("leading", "center")))
+    unsettled = told.where("stray").select("center").distinct()
+    items = (told.join(unsettled, "center")
+             .withColumn("differs", F.size("differ")).withColumn("item", F.explode("differ"))
+             .drop("differ", "linked", "leading"))
+    items = cut_lineage(items)
+    counts = items.groupBy("center", "item").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("center", "node").orderBy(F.coalesce("n", F.lit(1)), "item")
+    placed = (items.join(counts, ["center", "item"], "left")
+              .withColumn("after", F.col("differs") - F.row_number().over(order) + 1)
+              .where("n is not null"))
+    keep, lose = 100 + percent, 100 - percent
+    listed = placed.where((2 * F.col("after") - F.col("differs")) * keep
+                          >= (F.col("center_size") - F.col("size")) * lose)
+    strays = placed.where("stray").select(
+        "center", "item", *(F.col(c).alias(f"stray_{c}")
+                            for c in ("node", "group", "size", "differs", "after")))
+    shared = F.least("after", "stray_after")
+    enough = ((2 * shared - F.col("differs") - F.col("stray_differs")) * keep
+              + (F.col("size") + F.col("stray_size")) * lose >= 0)
+    return (listed.join(strays, ["center", "item"]).where("group != stray_group").where(enough)
+            .select(F.least("node", "stray_node").alias("center"),
+                    F.greatest("node", "stray_node").alias("node")).distinct())
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
-    """Components (``node``, ``component``) of similar lines among ``node``, ``line`` rows."""
-    shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0).cast("long")))
-    wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
-    sets = cut_lineage(_shingle_sets(wanted.groupBy("node").agg(F.first("line").alias("line"))))
-    return linked_by_difference(shared, sets, percent)
+    """Components (``node``, ``component``) of similar lines among ``node``, ``line`` rows.
+
+    Each bucket is answered from one of its lines.  What that leaves open is
+    derived from the differences to that line: two lines can only be similar to
+    each other, and not to it, if they differ from it in much the same shingles.
+    """
+    shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0)))
+    members = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
+                          .where("node != center").select("center", "node").distinct())
+    texts = cut_lineage(lines.select("node", "line").join(pair_nodes(members), "node")
+                        .groupBy("node").agg(F.first("line").alias("line")))
+    compared = cut_lineage(_compare(members, texts, percent))
+    links = compared.where("linked").select("center", "node")
+    known = connected_components(links)
+    more = cut_lineage(_compare(_open_pairs(compared, known, percent), texts, percent)
+                       .where("linked").select("center", "node"))
+    return known if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def _line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A bucket holds sets that may be similar.  In a large group of copies almost all
 pairs of a bucket would say the same, so each bucket is answered from its most
-central set first.  What that leaves open is found in one of two ways: from the
-places at which two sets list a shared item (``linked_by_place``), or from their
-differences to the central set (``linked_by_difference``).
+central set first, and only what that leaves open is compared pair by pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskatlas.llm.components import connected_components
@@ -19,23 +19,29 @@ from riskatlas.sources.workspace import cut_lineage
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """Entries (``bucket``, ``node``, ``place``) of buckets with several nodes, each once.
 
-    Adds ``first_place``, the smallest place in the bucket.  Entries are
-    shuffled once; the aggregate and the join read the same partitions.
+    Adds ``first_place``, the smallest place in the bucket.  The aggregate reads
+    all columns, so that it and the join share one shuffle of the entries.
     """
     dealt = entries.repartition("bucket")
+    others = [c for c in entries.columns if c not in ("bucket", "place")]
     several = (dealt.groupBy("bucket")
                .agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                    F.min("place").alias("first_place"))
+                    F.min(F.struct("place", *others))["place"].alias("first_place"))
                .where("low < high").drop("low", "high"))
     return cut_lineage(dealt.join(several, "bucket").distinct())
 
 
-def _central(shared: DataFrame) -> DataFrame:
+def central_nodes(shared: DataFrame) -> DataFrame:
     """Each bucket's central node: one of those that list the bucket's item first."""
     return (shared.where("place = first_place").groupBy("bucket")
             .agg(F.min("node").alias("center")))
 
 
+def pair_nodes(pairs: DataFrame) -> DataFrame:
+    """The distinct nodes of a pair table, stored so that Spark knows how many there are."""
+    return cut_lineage(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
+
+
 def jaccard_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose sets share at least ``percent`` of their union.
 
@@ -49,98 +55,32 @@ def jaccard_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= union * percent).select("a", "b"))
 
 
-def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare members with their centre: sizes, the items in one set only, and the verdict."""
-    own = sets.select("node", "items", F.size("items").alias("size"))
-    center = sets.select(F.col("node").alias("center"), F.col("items").alias("center_items"))
-    differ = F.concat(F.array_except("items", "center_items"),
-                      F.array_except("center_items", "items"))
-    total = F.col("size") + F.size("center_items")
-    return (members.join(own, "node").join(center, "center")
-            .select("center", "node", "size", F.size("center_items").alias("center_size"),
-                    differ.alias("differ"), total.alias("total"))
-            .withColumn("linked", F.size("differ") * (100 + percent) <= F.col("total")
-                        * (100 - percent))
-            .drop("total"))
-
-
-def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components whose differences to one centre may agree enough.
-
-    With d items in which a set differs from the centre, two sets of sizes m
-    and n are similar only if they share (d1 + d2 - (m + n) * (100 - percent) /
-    (100 + percent)) / 2 of these items.  Items are ordered from rare to common
-    within the centre's members; what follows the first shared one must suffice.
-    """
-    group = known.select("node", F.col("component").alias("group"))
-    center_group = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
-    told = (compared.join(group, "node", "left").join(center_group, "center", "left")
-            .withColumn("group", F.coalesce("group", "node"))
-            .withColumn("stray", F.col("group") != F.coalesce("leading", "center")))
-    unsettled = told.where("stray").select("center").distinct()
-    items = (told.join(unsettled, "center")
-             .withColumn("differs", F.size("differ")).withColumn("item", F.explode("differ"))
-             .drop("differ", "linked", "leading"))
-    items = cut_lineage(items)
-    counts = items.groupBy("center", "item").agg(F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("center", "node").orderBy(F.coalesce("n", F.lit(1)), "item")
-    placed = (items.join(counts, ["center", "item"], "left")
-              .withColumn("after", F.col("differs") - F.row_number().over(order) + 1)
-              .where("n is not null"))
-    keep, lose = 100 + percent, 100 - percent
-    listed = placed.where((2 * F.col("after") - F.col("differs")) * keep
-                          >= (F.col("center_size") - F.col("size")) * lose)
-    strays = placed.where("stray").select(
-        "center", "item", *(F.col(c).alias(f"stray_{c}")
-                            for c in ("node", "group", "size", "differs", "after")))
-    shared = F.least("after", "stray_after")
-    enough = ((2 * shared - F.col("differs") - F.col("stray_differs")) * keep
-              + (F.col("size") + F.col("stray_size")) * lose >= 0)
-    return (listed.join(strays, ["center", "item"]).where("group != stray_group").where(enough)
-            .select(F.least("node", "stray_node").alias("a"),
-                    F.greatest("node", "stray_node").alias("b")).distinct())
-
-
-def linked_by_difference(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                  percent: int) -> DataFrame:
     """Components (``node``, ``component``) of all links between nodes that share a bucket.
 
-    Nodes link when their sets share at least ``percent`` of their union.  Made
-    for short sets in loose buckets: two sets can only be similar to each other,
-    and not to the centre, if they differ from it in much the same items.
-    """
-    members = (shared.select("bucket", "node").join(_central(shared), "bucket")
-               .where("node != center").select("center", "node").distinct())
-    compared = cut_lineage(_compare(members, sets, percent))
-    links = compared.where("linked").select("center", "node")
-    known = connected_components(links)
-    more = cut_lineage(jaccard_links(_open_pairs(compared, known, percent), sets, percent))
-    if more.isEmpty():
-        return known
-    return connected_components(links.toDF("a", "b").unionByName(more))
-
-
-def linked_by_place(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The same for buckets of rare items, with ``place`` and ``size`` in each entry.
-
-    ``place`` is the item's position in the set, from rare to common.  If it is
-    the first item two sets share, what follows must suffice for a link; that
-    skips most of a bucket's pairs.  Sets of the centre's component are not
-    compared with one another.
+    Nodes link when their sets share at least ``percent`` of their union;
+    ``sets_of`` looks up the sets of a table of nodes.  Each entry of a bucket
+    has ``place`` and ``size``: ``place`` is the item's position in the set, from
+    rare to common.  If it is the first item two sets share, what follows must
+    suffice for a link; that skips most of a bucket's pairs.  Sets of the
+    centre's component are not compared with one another.
     """
     def may_link(place: str, size: str) -> Column:
         after = F.least(F.col("size") - F.col("place"), F.col(size) - F.col(place))
         return ((F.least("size", size) * 100 >= F.greatest("size", size) * percent)
                 & (after * (100 + percent) >= (F.col("size") + F.col(size)) * percent))
 
-    def pairs(frame: DataFrame, other: str) -> DataFrame:
-        return frame.select(F.least("node", other).alias("a"),
-                            F.greatest("node", other).alias("b")).distinct()
+    def links_among(frame: DataFrame, other: str) -> DataFrame:
+        pairs = cut_lineage(frame.select(F.least("node", other).alias("a"),
+                                         F.greatest("node", other).alias("b")).distinct())
+        return cut_lineage(jaccard_links(pairs, sets_of(pair_nodes(pairs)), percent))
 
     center = shared.select("bucket", F.col("node").alias("center"), F.col("size").alias("center_size"),
                            F.col("place").alias("center_place"))
-    led = shared.join(center.join(_central(shared), ["bucket", "center"]), "bucket")
+    led = shared.join(center.join(central_nodes(shared), ["bucket", "center"]), "bucket")
     near = led.where("node != center").where(may_link("center_place", "center_size"))
-    links = cut_lineage(jaccard_links(pairs(near, "center"), sets, percent))
+    links = links_among(near, "center")
     known = connected_components(links)
     leading = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
     grouped = cut_lineage(
@@ -153,7 +93,7 @@ def linked_by_place(shared: DataFrame, sets: DataFrame, percent: int) -> DataFra
     rest = (grouped.join(strays, "bucket")
             .where("component != stray_component and (component = leading or node < stray_node)")
             .where(may_link("stray_place", "stray_size")))
-    more = cut_lineage(jaccard_links(pairs(rest, "stray_node"), sets, percent))
+    more = links_among(rest, "stray_node")
     if more.isEmpty():
         return known
     return connected_components(links.unionByName(more))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskatlas.llm.set_links import linked_by_place, shared_buckets
+from riskatlas.llm.set_links import linked_groups, shared_buckets
 from riskatlas.llm.text_arrays import (SPACED_WORDS, column_bytes, mix, shingle_sets, text_groups)
 from riskatlas.sources.workspace import cut_lineage
 
@@ -153,12 +153,13 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     counts = _cell_counts(summary)
     shared = shared_buckets(_listed(rows.select("text"), counts, size, percent))
     known = summary.where("segment is null").select("row", "node", "n_shingles")
-    examples = (known.join(shared.select("node").distinct(), "node")
-                .groupBy("node").agg(F.min("row").alias("row")))
-    sets = cut_lineage(_sets(rows.select("row", "text").join(examples, "row")
-                             .select("node", "text"), size).dropDuplicates(["node"]))
 
-    groups = linked_by_place(shared, sets, percent)
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        examples = cut_lineage(known.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
+        return cut_lineage(_sets(rows.select("row", "text").join(examples, "row")
+                                 .select("node", "text"), size).dropDuplicates(["node"]))
+
+    groups = linked_groups(shared, sets_of, percent)
     ids = rows.select("row", "doc_id").distinct().join(known.distinct(), "row", "left")
     grouped = cut_lineage(ids.join(groups, "node", "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")))
