@@ -20,7 +20,7 @@ def normalize_code(col: Column | str, width: int = AREA_CODE_WIDTH) -> Column:
 
 def is_valid_code(code: Column, width: int = AREA_CODE_WIDTH) -> Column:
     """True when a normalized code is exactly ``width`` digits (null is false)."""
-    return F.coalesce(code.rlike(f"^[0-9]{{{width}}}$"), F.lit(False))
+    return F.coalesce(code.rlike(f"^[0-9]{{{width}}}\\z"), F.lit(False))
 
 
 def nan_to_null(col: Column | str) -> Column:

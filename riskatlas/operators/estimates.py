@@ -51,13 +51,15 @@ def area_statistics(clean: DataFrame) -> DataFrame:
 
     Group variances merge exactly: with group sums s_g, counts n_g and
     centred sums of squares m_g, the area's centred sum of squares is
-    sum(m_g + s_g^2 / n_g) - (sum s_g)^2 / n.
+    sum(m_g + s_g^2 / n_g) - (sum s_g)^2 / n.  Equal scores give exactly 0.
     """
     male, female = F.col("sex") == "M", F.col("sex") == "F"
     partials = [
         ("n", F.count(F.lit(1)), "sum"),
         ("_s", F.sum("score"), "sum"),
         ("_q", F.var_pop("score") * F.count(F.lit(1)) + F.sum("score") * F.avg("score"), "sum"),
+        ("_low", F.min("score"), "min"),
+        ("_high", F.max("score"), "max"),
         ("_sm", F.sum(F.when(male, F.col("score"))), "sum"),
         ("n_male", F.count_if(male), "sum"),
         ("_sf", F.sum(F.when(female, F.col("score"))), "sum"),
@@ -65,7 +67,8 @@ def area_statistics(clean: DataFrame) -> DataFrame:
     ]
     per_area = area_rollup(clean, partials)
     n = F.col("n").cast("double")
-    m2 = F.greatest(F.col("_q") - F.col("_s") * F.col("_s") / n, F.lit(0.0))
+    m2 = F.when(F.col("_low") < F.col("_high"), F.greatest(
+        F.col("_q") - F.col("_s") * F.col("_s") / n, F.lit(0.0))).otherwise(F.lit(0.0))
     return per_area.select(
         "area_code", "region_id", "n", (F.col("_s") / n).alias("rate"),
         F.when(F.col("n") > 1, F.sqrt(m2 / (n - F.lit(1.0)))).alias("rate_sd"),

@@ -86,7 +86,7 @@ def validate_area_estimates(estimates: DataFrame, tol: float = 1e-9) -> DataFram
     """Row-level checks of delivered estimates: rate, interval, cases, class, repeats."""
     df = estimates.withColumns({"area_code": normalize_code("area_code"),
                                 "rate": nan_to_null("rate")})
-    half = F.lit(Z_95) * F.col("rate_sd") / F.sqrt(F.col("n").cast("double"))
+    half = F.try_divide(F.lit(Z_95) * F.col("rate_sd"), F.sqrt(F.col("n").cast("double")))
     present = (F.col("rate").isNotNull() & F.col("rate_sd").isNotNull()
                & F.col("rate_lower").isNotNull() & F.col("rate_upper").isNotNull()
                & (F.col("n") > 0))

@@ -15,7 +15,9 @@ from riskatlas.functions.classes import equal_interval_class
 from riskatlas.operators import estimates
 from riskatlas.sources import tables
 from riskatlas.sources.record_store import RecordStore
-from riskatlas.sources.workspace import cut_lineage, fresh_dir, overwrite_from_stage
+from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES
+from riskatlas.sources.table_log import TableLog
+from riskatlas.sources.workspace import cut_lineage, fresh_dir
 
 BATCH_SHARE = 0.2
 
@@ -87,12 +89,11 @@ def incremental_area_estimates(spark: SparkSession, base_dir: str,
     root = work_dir or fresh_dir(spark, "incremental_estimates")
     store = RecordStore(spark, f"{root}/records")
     store.load(before)
-    est_path = f"{root}/estimates"
-    estimates.finish_estimates(cut_lineage(estimates.build_area_estimates(store.clean()))) \
-        .write.mode("overwrite").parquet(est_path)
+    table = TableLog(spark, f"{root}/estimates")
+    table.add(estimates.finish_estimates(cut_lineage(
+        estimates.build_area_estimates(store.clean()))), whole=True)
     changes = store.merge(batch)
-    stored = spark.read.parquet(est_path)
+    stored = table.read(BUILT_AREA_ESTIMATES)
     touched = cut_lineage(changed_areas(changes))
-    overwrite_from_stage(update_estimates(stored, store.clean_in_areas(touched), touched),
-                         est_path)
-    return spark.read.parquet(est_path)
+    table.add(update_estimates(stored, store.clean_in_areas(touched), touched), whole=True)
+    return table.read(BUILT_AREA_ESTIMATES)

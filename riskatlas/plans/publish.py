@@ -13,7 +13,7 @@ from riskatlas.plans.panels import load_enriched
 from riskatlas.sources import tables
 from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES
 from riskatlas.sources.workspace import cut_lineage, job_dir
-from riskatlas.sources.writers import write_delimited_file, write_table
+from riskatlas.sources.writers import write_delimited_files, write_table
 
 SEX_FILE_COLUMNS = ("area_code", "region_id", "rate_male", "rate_female", "gap")
 
@@ -35,10 +35,13 @@ def publish_estimate_files(spark: SparkSession, base_dir: str,
     est = estimates.finish_estimates(estimates.estimates_from_statistics(stats))
     sex = estimates.sex_rates_from_statistics(stats).select(*SEX_FILE_COLUMNS)
     est_file, sex_file = f"{out}/area_estimates.csv", f"{out}/sex_rates.csv"
-    write_delimited_file(est.orderBy(*_estimate_order()), spark, est_file)
-    write_delimited_file(sex.orderBy("area_code"), spark, sex_file)
+    write_delimited_files(spark, {est_file: (est, _estimate_order()),
+                                  sex_file: (sex, [F.col("area_code")])})
     back = spark.read.schema(BUILT_AREA_ESTIMATES).option("header", True).csv(est_file)
-    lined = rank_within_groups(back, [], _estimate_order(), rank_col="line")
+    # Where each row stands in the file, not where its values would sort.
+    back = back.select("*", F.col("_metadata.file_block_start").alias("block"),
+                       F.monotonically_increasing_id().alias("place"))
+    lined = rank_within_groups(back, [], [F.col("block"), F.col("place")], rank_col="line")
     return lined.select("line", *BUILT_AREA_ESTIMATES.names)
 
 

@@ -3,14 +3,13 @@
 The store keeps one version per record, valid or not, with the first
 failing check in ``reason``.  By default that is the latest version (the
 clean table plus its quarantine); ``keep="earliest"`` keeps the first
-version instead.  It is a Parquet table partitioned by a hash bucket of
-``record_id``: applying a batch rewrites only the buckets the batch touches
-(dynamic partition overwrite), so its cost follows the batch, not the table.
+version instead.  A batch adds only the versions that replace others, in files
+of its own; reading picks each record's kept version.  ``compact`` writes the
+picked versions as one table, so that reading needs no pick.
 
 A merge runs in two steps so that a replayed batch is harmless:
-``changes`` lists the records whose kept version the batch replaces (a
-deterministic function of the store and the batch, saved before anything
-is rewritten), and ``apply`` rewrites the touched buckets from it.
+``changes`` lists the records whose kept version the batch replaces, and
+``apply`` adds their new versions.  Adding them twice changes nothing.
 """
 
 from __future__ import annotations
@@ -21,29 +20,20 @@ from pyspark.sql import types as T
 
 from riskatlas.operators.ingest import CLEAN_COLUMNS, with_reason
 from riskatlas.sources.schemas import CHILDREN
-from riskatlas.sources.workspace import cut_lineage, drop_stage, path_exists, stage
+from riskatlas.sources.table_log import TableLog
+from riskatlas.sources.workspace import cut_lineage
 
-DEFAULT_BUCKETS = 64
-
-# Up to this many touched areas are passed to the scan as a literal list.
-MAX_LISTED_AREAS = 10_000
 STORED = (*CLEAN_COLUMNS, "reason")
-STORE_SCHEMA = T.StructType(CHILDREN.fields + [T.StructField("reason", T.StringType()),
-                                               T.StructField("bucket", T.IntegerType())])
-
-
-def bucket_of(record_id, buckets: int):
-    return F.pmod(F.xxhash64(record_id), F.lit(buckets)).cast("int")
+STORE_SCHEMA = T.StructType(CHILDREN.fields + [T.StructField("reason", T.StringType())])
 
 
 class RecordStore:
-    """One version per record in ``path``, bucketed by record_id."""
+    """One version per record, stored below ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS,
-                 keep: str = "latest"):
+    def __init__(self, spark: SparkSession, path: str, keep: str = "latest"):
         if keep not in ("latest", "earliest"):
             raise ValueError("keep must be 'latest' or 'earliest'")
-        self.spark, self.path, self.buckets, self.keep = spark, path, buckets, keep
+        self.log, self.keep = TableLog(spark, path), keep
 
     def _order(self):
         t = F.col("received_at")
@@ -52,61 +42,41 @@ class RecordStore:
     def _wins(self, new, old):
         return (new > old) if self.keep == "latest" else (new < old)
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The kept version of each record in ``rows`` (normalized, with ``reason``).
+    def _pick(self, rows: DataFrame) -> DataFrame:
+        """The kept version of each record in ``rows``.
 
         ``row_number() = 1`` lets Spark keep one row per record in each task
         before the shuffle on record_id.
         """
         w = Window.partitionBy("record_id").orderBy(self._order())
-        one = rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-        return with_reason(one.drop("_pick")).select(*STORED)
+        return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
-
-    def _read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+    def _incoming(self, rows: DataFrame) -> DataFrame:
+        return with_reason(self._pick(rows)).select(*STORED)
 
     def versions(self) -> DataFrame:
         """Every record's kept version with its ``reason`` (null when valid)."""
-        return self._read().select(*STORED)
+        rows = self.log.read(STORE_SCHEMA).select(*STORED)
+        return self._pick(rows) if len(self.log.folders()) > 1 else rows
 
     def clean(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
-    def clean_in_areas(self, areas: DataFrame, max_listed: int = MAX_LISTED_AREAS) -> DataFrame:
-        """Clean records of the given areas (a DataFrame with ``area_code``).
-
-        When at most ``max_listed`` areas are given, they become a literal
-        filter that reaches the Parquet scan and skips row groups of other
-        areas; more areas fall back to a semi-join.
-        """
-        codes = [r.area_code for r in areas.select("area_code").limit(max_listed + 1).collect()]
-        if len(codes) <= max_listed:
-            return self.clean().where(F.col("area_code").isin(codes))
+    def clean_in_areas(self, areas: DataFrame) -> DataFrame:
+        """Clean records of the given areas (a DataFrame with ``area_code``)."""
         return self.clean().join(areas, "area_code", "left_semi")
 
     def quarantine(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNotNull()).select(
             "record_id", "received_at", "reason")
 
-    def _layout(self, df: DataFrame) -> DataFrame:
-        out = df.withColumn("bucket", bucket_of(F.col("record_id"), self.buckets))
-        # Sorted by area inside each bucket, so row-group statistics let an
-        # area filter skip most of the file (see ``clean_in_areas``).
-        return out.repartition("bucket").sortWithinPartitions("bucket", "area_code")
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        (self._layout(df).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-         .partitionBy("bucket").parquet(self.path))
-
     def load(self, rows: DataFrame) -> None:
         """Replace the store with the kept versions of ``rows``."""
-        self._write(self.pick(rows), dynamic=False)
+        self.log.add(self._incoming(rows), whole=True)
+
+    def compact(self) -> None:
+        """Store each record's kept version alone, so that reading is cheap again."""
+        self.log.add(self.versions(), whole=True)
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Records whose kept version the batch replaces: record_id, before, after.
@@ -114,41 +84,17 @@ class RecordStore:
         ``before`` is null for a record the store has not seen.  A batch that
         brings nothing newer (a replay, or copies) gives no rows.
         """
-        incoming = self.pick(rows)
-        after = incoming.select("record_id", F.struct(*STORED).alias("after"))
-        if not self.exists():
-            return after.select("record_id", F.lit(None).cast(
-                after.schema["after"].dataType).alias("before"), "after")
-        keyed = incoming.select("record_id", bucket_of(F.col("record_id"), self.buckets)
-                                .alias("bucket"))
-        # At most `buckets` rows: a proven bound for the broadcast.
-        touched = keyed.select("bucket").distinct()
-        current = (self._read()
-                   .join(F.broadcast(touched), "bucket", "left_semi")
-                   .join(keyed.select("record_id"), "record_id", "left_semi")
-                   .select("record_id", F.struct(*STORED).alias("before")))
-        both = after.join(current, "record_id", "left")
+        after = self._incoming(rows).select("record_id", F.struct(*STORED).alias("after"))
+        stored = self.log.read(STORE_SCHEMA).join(after.select("record_id"), "record_id", "left_semi")
+        before = self._pick(stored).select("record_id", F.struct(*STORED).alias("before"))
         replaces = F.col("before").isNull() | self._wins(F.col("after.received_at"),
                                                          F.col("before.received_at"))
-        return both.where(replaces).select("record_id", "before", "after")
+        return (after.join(before, "record_id", "left").where(replaces)
+                .select("record_id", "before", "after"))
 
     def apply(self, changes: DataFrame) -> None:
-        """Rewrite the buckets touched by ``changes`` with the new versions."""
-        new = changes.select("after.*")
-        if not self.exists():
-            self._write(new, dynamic=False)
-            return
-        keyed = changes.select("record_id", bucket_of(F.col("record_id"), self.buckets)
-                               .alias("bucket"))
-        touched = keyed.select("bucket").distinct()
-        current = (self._read()
-                   .join(F.broadcast(touched), "bucket", "left_semi")
-                   .join(keyed.select("record_id"), "record_id", "left_anti")
-                   .select(*STORED))
-        # Staged before overwriting the folders it was read from.
-        staged, stage_path = stage(current.unionByName(new))
-        self._write(staged, dynamic=True)
-        drop_stage(self.spark, stage_path)
+        """Add the new versions of ``changes``."""
+        self.log.add(changes.select("after.*"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge raw rows in one step; returns the (materialized) changes."""

@@ -71,31 +71,6 @@ def stage(df):
     return spark.read.parquet(path), path
 
 
-def drop_stage(spark, path: str) -> None:
-    """Remove a stage folder made by ``stage`` in this run, once nothing reads it."""
-    if "/riskatlas/stages/" not in path:
-        raise ValueError(f"not a stage folder: {path}")
-    p, fs = _fs(spark, path)
-    fs.delete(p, True)
-
-
-def overwrite_from_stage(df, path: str, **write_options) -> None:
-    """Overwrite ``path`` with ``df`` even when ``df`` reads from ``path``.
-
-    The rows are staged first, written over the target, and the stage is
-    removed.
-    """
-    staged, stage_path = stage(df)
-    writer = staged.write.mode("overwrite")
-    partition_by = write_options.pop("partition_by", None)
-    for k, v in write_options.items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    drop_stage(df.sparkSession, stage_path)
-
-
 def _fs(spark, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,6 +83,12 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark, path: str) -> list[str]:
+    """Sorted names of the files in a folder; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def touch(spark, path: str) -> None:
     """Create an empty marker file (parents included)."""
     p, fs = _fs(spark, path)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskatlas.sources.workspace import job_dir
+from riskatlas.sources.workspace import fresh_dir, list_names, replace_path
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, path: str | None = None,
                 partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing the previous version) and return it read back.
+    """Write ``df`` as Parquet and return it read back.
+
+    Each run gets a folder of its own, so earlier results stay readable; only a
+    given ``path`` is written over.
 
     Reading back cuts the lineage: later steps start from the stored files.
     """
-    path = path or f"{job_dir(spark, name)}/table"
+    path = path or f"{fresh_dir(spark, name)}/table"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -24,24 +27,22 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, path: str | None
         else spark.read.parquet(path)
 
 
-def write_delimited_file(df: DataFrame, spark: SparkSession, path: str) -> None:
-    """Write ``df`` as one UTF-8, comma-separated file with a header line at ``path``.
+def write_delimited_files(spark: SparkSession,
+                          files: dict[str, tuple[DataFrame, list[Column]]]) -> None:
+    """Write each table as one UTF-8, comma-separated file with a header line.
 
-    Row order is kept (sort ``df`` first).  The file is written completely
-    in a staging folder and only then moved over the previous file.
+    ``files`` has the rows and their order by path.  The one writer of a file
+    sorts it.  Earlier files are replaced only when all new ones are complete.
     Nulls are empty fields.
     """
-    from riskatlas.sources.workspace import replace_path
-
-    staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("encoding", "UTF-8").option("nullValue", "").csv(staging))
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [s.getPath().toString() for s in fs.globStatus(
-        jvm.org.apache.hadoop.fs.Path(f"{staging}/part-*"))]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    replace_path(spark, parts[0], path)
-    fs.delete(folder, True)
+    staged = []
+    for path, (rows, order) in files.items():
+        folder = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+        (rows.coalesce(1).sortWithinPartitions(*order).write.option("header", True)
+         .option("encoding", "UTF-8").option("nullValue", "").csv(folder))
+        parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+        staged.append((f"{folder}/{parts[0]}", path))
+    for part, path in staged:
+        replace_path(spark, part, path)

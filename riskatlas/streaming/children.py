@@ -17,7 +17,8 @@ from riskatlas.operators import estimates, summaries
 from riskatlas.plans.incremental import changed_areas, update_estimates
 from riskatlas.sources.record_store import RecordStore
 from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES, BUILT_SEX_RATES, CHILDREN
-from riskatlas.sources.workspace import cut_lineage, overwrite_from_stage, path_exists
+from riskatlas.sources.table_log import TableLog
+from riskatlas.sources.workspace import cut_lineage
 from riskatlas.streaming.runner import BatchLog, children_stream, run_available, run_to_files
 
 # Copies of one delivery share received_at, so a short watermark delay is
@@ -35,15 +36,12 @@ def utc_day(ts) -> "F.Column":
 
 
 def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return TableLog(spark, path).read(schema)
 
 
-def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a small derived table (which ``df`` may read) through a stage."""
-    overwrite_from_stage(df, path)
-    return df.sparkSession.read.parquet(path)
+def _replace(df: DataFrame, path: str) -> None:
+    """Replace a small derived table, which ``df`` may read."""
+    TableLog(df.sparkSession, path).add(df, whole=True)
 
 
 def _upsert(spark: SparkSession, path: str, schema: T.StructType, fresh: DataFrame,
@@ -152,7 +150,7 @@ def scope_kpis_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     """Headline indicators per scope over built areas, kept current from the stream."""
     job = _ScopeKpis(spark, state_dir)
     job.run(landing_dir, files_per_batch)
-    return spark.read.parquet(f"{state_dir}/scope_kpis")
+    return spark.read.parquet(*TableLog(spark, f"{state_dir}/scope_kpis").folders())
 
 
 INTAKE = T.StructType([

@@ -96,3 +96,34 @@ def test_region_code_that_is_not_a_number_is_an_error(spark):
                                  "feature_id bigint, region_code string, region_name string")
     labels = {r.region_id: r.label for r in summaries.region_options(est, good).collect()}
     assert labels == {0: "Todas las regiones", 1: "Región 1 — Nuevo"}
+
+
+def test_coordinates_must_be_finite_numbers_and_nothing_else(spark):
+    from riskatlas.functions.geometry import with_geometry
+    ring = "[[0,0],[1,0],[1,1],[0,0]]"
+    texts = {f"[{ring}]": True, f" [ {ring} ] ": True, f"[{ring}] junk": False, f"[{ring}][1]": False,
+             f"[{ring.replace('1,1', '1,NaN')}]": False, f'[{ring.replace("1,1", '1,"NaN"')}]': False}
+    rows = spark.createDataFrame([("Polygon", t) for t in texts], "geometry_type string, coordinates string")
+    got = {r.coordinates: r.geometry is not None for r in with_geometry(rows).collect()}
+    assert got == texts
+
+
+def test_a_code_with_a_line_end_is_not_valid(spark):
+    from pyspark.sql import functions as F
+
+    from riskatlas.functions.codes import is_valid_code
+    rows = spark.createDataFrame([("12345678",), ("12345678\n",), (None,)], "code string")
+    assert [r[0] for r in rows.select(is_valid_code(F.col("code"))).collect()] == [True, False, False]
+
+
+def test_equal_scores_have_no_spread_and_an_area_without_children_is_checked(spark):
+    from riskatlas.operators.estimates import area_statistics
+    from riskatlas.operators.quality import validate_area_estimates
+    rows = spark.createDataFrame([("00000001", i % 3, 0.1, "M") for i in range(7)],
+                                 "area_code string, region_id int, score double, sex string")
+    assert [r.rate_sd for r in area_statistics(rows).collect()] == [0.0]
+    empty = spark.createDataFrame(
+        [("00000001", 0.1, 0.1, 0, 1, 0.1, 0.1, "Low", 0)],
+        "area_code string, rate double, rate_sd double, n long, region_id int, rate_lower double, "
+        "rate_upper double, risk_class string, expected_cases long")
+    assert [r.interval_ok for r in validate_area_estimates(empty).collect()] == [False]

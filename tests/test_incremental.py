@@ -56,6 +56,29 @@ def test_merging_a_batch_twice_changes_nothing(spark, odd, tmp_path):
                                    .collect()}
 
 
+def test_a_stopped_merge_loses_nothing_and_leaves_stored_files_alone(spark, odd, tmp_path):
+    raw = tables.children(spark, odd)
+    before, batch = incremental.split_at(raw, _cutoffs(spark, odd)[1])
+    store = RecordStore(spark, str(tmp_path / "store"))
+    store.load(before)
+    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    loaded = sorted(rows_of_spark(store.versions()))
+    # A merge that stopped before its marker: rows without a name in the log.
+    store.changes(batch).select("after.*").write.parquet(f"{tmp_path}/store/rows/stopped")
+    assert sorted(rows_of_spark(store.versions())) == loaded
+    for marker in tmp_path.rglob("_SUCCESS"):
+        marker.unlink()
+    changes = store.merge(batch)
+    store.apply(changes)
+    whole = RecordStore(spark, str(tmp_path / "whole"))
+    whole.load(raw)
+    merged = sorted(rows_of_spark(store.versions()))
+    assert merged == sorted(rows_of_spark(whole.versions()))
+    assert all(f.stat().st_mtime_ns == time for f, time in files.items())
+    store.compact()
+    assert len(store.log.folders()) == 1 and sorted(rows_of_spark(store.versions())) == merged
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_incremental_estimates_equal_full_build(spark, request, folder, tmp_path):
     base = request.getfixturevalue(folder)

@@ -54,17 +54,3 @@ def test_region_filter_and_columns_reach_the_scan(spark, sf001):
     clean_plan = _plan(estimates.scope_prevalence(children.load_clean(spark, sf001)))
     scan = [line for line in clean_plan.splitlines() if "FileScan parquet" in line][0]
     assert "household_id" not in scan and "zone" not in scan
-
-
-def test_touched_areas_reach_the_store_scan(spark, odd, tmp_path):
-    from riskatlas.sources import tables
-    from riskatlas.sources.record_store import RecordStore
-    store = RecordStore(spark, str(tmp_path / "store"), buckets=4)
-    store.load(tables.children(spark, odd))
-    areas = spark.createDataFrame([("01000001",), ("02000003",)], "area_code string")
-    plan = _plan(store.clean_in_areas(areas))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "In(area_code" in scan
-    many = store.clean_in_areas(areas, max_listed=1)
-    assert "Join" in _plan(many) or "BroadcastHashJoin" in _plan(many)
-    assert many.count() == store.clean_in_areas(areas).count()
