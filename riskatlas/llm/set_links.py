@@ -7,8 +7,10 @@ central set first, and only what that leaves open is compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,60 @@ def pair_nodes(pairs: DataFrame) -> DataFrame:
     return cut_lineage(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
 
 
+def wanted_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``wanted`` on ``key``, a 64-bit hash, before most rows are shuffled.
+
+    A table of bits, one for each part of the hash range, shows where wanted
+    keys lie.  It has at most 2**20 rows of 16 bytes, whatever the input, so it
+    can be broadcast; the rows that it lets through are joined exactly.
+    """
+    part, bit = f"shiftrightunsigned({key}, 44)", f"shiftleft(1L, cast({key} & 63 as int))"
+    parts = wanted.groupBy(F.expr(part).alias("_part")).agg(F.bit_or(F.expr(bit)).alias("_bits"))
+    near = (rows.withColumn("_part", F.expr(part)).join(F.broadcast(parts), "_part")
+            .where(f"_bits & {bit} != 0").drop("_part", "_bits"))
+    return near.join(wanted, key)
+
+
+def parity_bits(items: np.ndarray) -> bytes:
+    """A short digest of a set of hashes: one bit for each cell, flipped by each item in it.
+
+    There are about as many cells as items.  Two sets differ in at least as many
+    items as their digests differ in bits.
+    """
+    cells = 64
+    while cells < len(items):
+        cells *= 2
+    flips = np.bincount((items % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
+
+
+def differing_bits(left: bytes, right: bytes) -> int:
+    """Bits in which two digests differ; the longer one is folded to the other's cells."""
+    a, b = sorted((np.frombuffer(side, np.uint8) for side in (left, right)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.unpackbits(a ^ b).sum())
+
+
+def possible_links(pairs: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose digests don't rule out a link.
+
+    ``digests`` has ``node``, ``n`` (the set's size) and ``bits`` (``parity_bits``).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([differing_bits(a, b) for a, b in zip(
+                batch.column("a_bits").to_pylist(), batch.column("b_bits").to_pylist())], np.int64)
+            near = differ * (100 + percent) <= batch.column("n").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    sides = [digests.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"),
+                            F.col("bits").alias(f"{c}_bits")) for c in ("a", "b")]
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .select("a", "b", "a_bits", "b_bits", (F.col("a_n") + F.col("b_n")).alias("n"))
+            .mapInArrow(run, "a long, b long"))
+
+
 def jaccard_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose sets share at least ``percent`` of their union.
 
@@ -55,12 +111,13 @@ def jaccard_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= union * percent).select("a", "b"))
 
 
-def linked_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
-                  percent: int) -> DataFrame:
+def linked_groups(shared: DataFrame, digests: DataFrame,
+                  sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components (``node``, ``component``) of all links between nodes that share a bucket.
 
     Nodes link when their sets share at least ``percent`` of their union;
-    ``sets_of`` looks up the sets of a table of nodes.  Each entry of a bucket
+    ``sets_of`` looks up the sets of a table of nodes, and ``digests`` (see
+    ``possible_links``) tells which needn't be looked up.  Each entry of a bucket
     has ``place`` and ``size``: ``place`` is the item's position in the set, from
     rare to common.  If it is the first item two sets share, what follows must
     suffice for a link; that skips most of a bucket's pairs.  Sets of the
@@ -72,8 +129,9 @@ def linked_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
                 & (after * (100 + percent) >= (F.col("size") + F.col(size)) * percent))
 
     def links_among(frame: DataFrame, other: str) -> DataFrame:
-        pairs = cut_lineage(frame.select(F.least("node", other).alias("a"),
-                                         F.greatest("node", other).alias("b")).distinct())
+        pairs = frame.select(F.least("node", other).alias("a"),
+                             F.greatest("node", other).alias("b")).distinct()
+        pairs = cut_lineage(possible_links(pairs, digests, percent))
         return cut_lineage(jaccard_links(pairs, sets_of(pair_nodes(pairs)), percent))
 
     center = shared.select("bucket", F.col("node").alias("center"), F.col("size").alias("center_size"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskatlas.llm.set_links import linked_groups, shared_buckets
+from riskatlas.llm.set_links import linked_groups, parity_bits, shared_buckets, wanted_rows
 from riskatlas.llm.text_arrays import (SPACED_WORDS, column_bytes, mix, shingle_sets, text_groups)
 from riskatlas.sources.workspace import cut_lineage
 
@@ -41,7 +41,8 @@ def _set_key(items: np.ndarray) -> int:
 
 
 def _summarise(rows: DataFrame, size: int) -> DataFrame:
-    """Each text's set name and size, and per task the counts of shingles by cell."""
+    """Each text's set name, size and digest, and per task the counts of shingles by cell."""
+    names = ["row", "node", "n_shingles", "bits", "segment", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, np.int64)
@@ -54,16 +55,16 @@ def _summarise(rows: DataFrame, size: int) -> DataFrame:
                     batch.column("row").slice(low, n),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                    names=["row", "node", "n_shingles", "segment", "counts"])
+                    pa.array([parity_bits(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
         n = COUNT_CELLS // SEGMENT_CELLS
         yield pa.RecordBatch.from_arrays([
             pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-            pa.array(range(n), pa.int32()),
-            pa.array([part.tobytes() for part in np.split(counts, n)], pa.binary())],
-            names=["row", "node", "n_shingles", "segment", "counts"])
+            pa.nulls(n, pa.binary()), pa.array(range(n), pa.int32()),
+            pa.array([part.tobytes() for part in np.split(counts, n)], pa.binary())], names=names)
 
-    return rows.mapInArrow(run, "row long, node long, n_shingles long, segment int, counts binary")
+    return rows.mapInArrow(run, "row long, node long, n_shingles long, bits binary, segment int, "
+                                "counts binary")
 
 
 def _cell_counts(summary: DataFrame) -> np.ndarray:
@@ -156,10 +157,12 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         examples = cut_lineage(known.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
-        return cut_lineage(_sets(rows.select("row", "text").join(examples, "row")
-                                 .select("node", "text"), size).dropDuplicates(["node"]))
+        texts = wanted_rows(rows.select("row", "text"), examples, "row").dropDuplicates(["row"])
+        return cut_lineage(_sets(texts.select("node", "text"), size))
 
-    groups = linked_groups(shared, sets_of, percent)
+    digests = (summary.where("node is not null").groupBy("node")
+               .agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
+    groups = linked_groups(shared, digests, sets_of, percent)
     ids = rows.select("row", "doc_id").distinct().join(known.distinct(), "row", "left")
     grouped = cut_lineage(ids.join(groups, "node", "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")))
