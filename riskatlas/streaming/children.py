@@ -1,8 +1,7 @@
 """Streaming jobs over child-record deliveries.
 
-The stateful jobs keep a ``RecordStore`` (one version per record) and
-rebuild what a batch changes; the stateless ones use Spark's own
-watermarked de-duplication and the exactly-once file sink.  Every job reads
+Most jobs keep a ``RecordStore`` (one version per record) and rebuild what a
+batch changes; two add each new version to a table.  Every job reads
 the landing folder given to it, processes all deliveries that have arrived
 and returns its current result table.
 """
@@ -19,11 +18,8 @@ from riskatlas.sources.record_store import RecordStore
 from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES, BUILT_SEX_RATES, CHILDREN
 from riskatlas.sources.table_log import TableLog
 from riskatlas.sources.workspace import cut_lineage
-from riskatlas.streaming.runner import BatchLog, children_stream, run_available, run_to_files
+from riskatlas.streaming.runner import BatchLog, children_stream, run_available
 
-# Copies of one delivery share received_at, so a short watermark delay is
-# enough to recognise a copy that arrives in a later micro-batch.
-COPY_DELAY = "1 hour"
 LATE_HOURS = 48
 PREVALENCE_MAX_DELAY_DAYS = 7
 _MICROS_PER_HOUR = 3_600_000_000
@@ -70,13 +66,13 @@ class _StoreJob:
         self.after_merge(changes, batch_id)
         self.log.mark(batch_id)
 
-    def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, files_per_batch: int | None = 1) -> None:
         run_available(children_stream(self.spark, landing_dir, files_per_batch),
                       f"{self.state}/checkpoint", self.handle)
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     """Keep the clean table (and its quarantine) current from the delivery stream."""
     job = _StoreJob(spark, state_dir)
     job.run(landing_dir, files_per_batch)
@@ -100,7 +96,7 @@ class _AreaCounts(_StoreJob):
 
 
 def area_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = 1) -> DataFrame:
     """Per-area clean record count, mean score and latest arrival, kept current."""
     job = _AreaCounts(spark, state_dir)
     job.run(landing_dir, files_per_batch)
@@ -119,7 +115,7 @@ class _AreaEstimates(_StoreJob):
 
 
 def area_estimates_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = 1) -> DataFrame:
     """Built area estimates kept current from the delivery stream."""
     job = _AreaEstimates(spark, state_dir)
     job.run(landing_dir, files_per_batch)
@@ -146,7 +142,7 @@ class _ScopeKpis(_AreaEstimates):
 
 
 def scope_kpis_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Headline indicators per scope over built areas, kept current from the stream."""
     job = _ScopeKpis(spark, state_dir)
     job.run(landing_dir, files_per_batch)
@@ -213,7 +209,7 @@ class _DailyIntake(_StoreJob):
 
 
 def daily_intake_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Rows, versions, repeats, corrections and late versions per day and region."""
     job = _DailyIntake(spark, state_dir)
     job.run(landing_dir, files_per_batch)
@@ -280,7 +276,7 @@ class _RegionPrevalence:
 
 
 def region_prevalence_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = 1) -> DataFrame:
     """Daily mean score per region by interview date, dropping records over a week late."""
     job = _RegionPrevalence(spark, state_dir)
     run_available(children_stream(spark, landing_dir, files_per_batch),
@@ -288,18 +284,38 @@ def region_prevalence_stream(spark: SparkSession, landing_dir: str, state_dir: s
     return job.result()
 
 
-def _distinct_versions(stream: DataFrame) -> DataFrame:
-    return (stream.withWatermark("received_at", COPY_DELAY)
-            .dropDuplicatesWithinWatermark(["record_id", "received_at"]))
+class _NewVersions:
+    """A table to which each batch adds the versions that it does not hold yet.
+
+    Deliveries may land in any order and a copy may arrive at any time: a batch is
+    compared with the stored versions of the time it spans.  A replayed batch
+    finds its versions stored and adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.table, self.schema = TableLog(spark, path), schema
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        keys = ("record_id", "received_at")
+        low, high = batch.select(F.min(F.unix_micros("received_at")),
+                                 F.max(F.unix_micros("received_at"))).first()
+        stored = self.table.read(self.schema).select(*(F.col(k).alias(f"_{k}") for k in keys)).where(
+            F.col("_received_at").between(F.timestamp_micros(F.lit(low).cast("long")),
+                                          F.timestamp_micros(F.lit(high).cast("long")))
+            | F.col("_received_at").isNull())
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        self.table.add(batch.dropDuplicates(list(keys)).join(stored, same, "left_anti"))
+
+    def run(self, rows: DataFrame, checkpoint_dir: str) -> DataFrame:
+        run_available(rows, checkpoint_dir, self.handle)
+        return self.table.read(self.schema)
 
 
 def dedup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = 1) -> DataFrame:
     """Every distinct delivery once (exact re-sent copies dropped), appended to a table."""
-    out = f"{state_dir}/versions"
-    run_to_files(_distinct_versions(children_stream(spark, landing_dir, files_per_batch)),
-                 f"{state_dir}/checkpoint", out)
-    return spark.read.schema(CHILDREN).parquet(out)
+    return _NewVersions(spark, f"{state_dir}/versions", CHILDREN).run(
+        children_stream(spark, landing_dir, files_per_batch), f"{state_dir}/checkpoint")
 
 
 LATE_RECORDS = T.StructType([
@@ -309,13 +325,12 @@ LATE_RECORDS = T.StructType([
 
 
 def late_records_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Versions arriving more than 48 hours after they were recorded."""
-    versions = _distinct_versions(children_stream(spark, landing_dir, files_per_batch))
     hours = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) / F.lit(
         float(_MICROS_PER_HOUR))
-    late = versions.where(_late(F.col("received_at"), F.col("recorded_at"), LATE_HOURS)).select(
-        "record_id", "received_at", "recorded_at", "area_code", hours.alias("lateness_hours"))
-    out = f"{state_dir}/late"
-    run_to_files(late, f"{state_dir}/checkpoint", out)
-    return spark.read.schema(LATE_RECORDS).parquet(out)
+    late = (children_stream(spark, landing_dir, files_per_batch)
+            .where(_late(F.col("received_at"), F.col("recorded_at"), LATE_HOURS))
+            .select("record_id", "received_at", "recorded_at", "area_code",
+                    hours.alias("lateness_hours")))
+    return _NewVersions(spark, f"{state_dir}/late", LATE_RECORDS).run(late, f"{state_dir}/checkpoint")

@@ -20,11 +20,12 @@ from riskatlas.sources.schemas import CHILDREN
 from riskatlas.sources.workspace import path_exists, touch
 
 
-def children_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Child-record deliveries as a stream, with the declared schema."""
-    return (spark.readStream.schema(CHILDREN)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def children_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Child-record deliveries as a stream; without ``files_per_batch``, all that landed at once."""
+    reader = spark.readStream.schema(CHILDREN)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def run_available(stream: DataFrame, checkpoint_dir: str,
@@ -36,14 +37,6 @@ def run_available(stream: DataFrame, checkpoint_dir: str,
     query.awaitTermination()
 
 
-def run_to_files(stream: DataFrame, checkpoint_dir: str, out_dir: str) -> None:
-    """Append a stream to a Parquet folder with exactly-once file commits, then stop."""
-    query = (stream.writeStream.format("parquet").option("path", out_dir)
-             .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 class BatchLog:
     """Per-batch saved results and done markers below ``root``."""
 
@@ -61,9 +54,10 @@ class BatchLog:
 
     def saved(self, name: str, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """The saved result of step ``name`` for a batch, computing and saving it once."""
-        path = f"{self.root}/{name}/batch_id={batch_id}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+        path, marker = f"{self.root}/{name}/batch_id={batch_id}", f"{self.root}/saved/{name}-{batch_id}"
+        if not path_exists(self.spark, marker):
             compute().write.mode("overwrite").parquet(path)
+            touch(self.spark, marker)
         return self.spark.read.parquet(path)
 
     def all_saved(self, name: str, schema) -> DataFrame:
