@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskatlas.llm.components import connected_components
 from riskatlas.llm.frames import safe_names
-from riskatlas.llm.set_links import central_nodes, pair_nodes, shared_buckets
+from riskatlas.llm.set_links import central_nodes, pair_nodes, shared_buckets, wanted_rows
 from riskatlas.llm.text_arrays import column_bytes, mix, text_groups
 from riskatlas.sources.workspace import cut_lineage
 
@@ -99,7 +99,10 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Compare ``center`` and ``node``: their set sizes, the shingles in one only, the verdict."""
+    """Compare ``center`` and ``node``: their set sizes, the shingles in one only, the verdict.
+
+    Pairs that are not ``several`` return no shingles.
+    """
     names = ["center", "node", "size", "center_size", "differ", "linked"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +117,9 @@ def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
                 differ = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sides)]
                 count = np.array([len(d) for d in differ])
                 size, center_size = (np.array([len(s) for s in side]) for side in sides)
-                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                several = batch.column("several").slice(low, high - low).to_pylist()
+                differ = [d if s else d[:0] for d, s in zip(differ, several)]
+                ends = np.concatenate([[0], np.cumsum([len(d) for d in differ])]).astype(np.int32)
                 linked = count * (100 + percent) <= (size + center_size) * (100 - percent)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).slice(low, high - low) for c in ("center", "node")]
@@ -124,7 +129,7 @@ def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
     center = lines.select(F.col("node").alias("center"), F.col("line").alias("center_line"))
     return pairs.join(lines, "node").join(center, "center").select(
-        "center", "node", "line", "center_line").mapInArrow(
+        "center", "node", "several", "line", "center_line").mapInArrow(
         run, "center long, node long, size long, center_size long, differ array<long>, linked boolean")
 
 
@@ -135,30 +140,34 @@ def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFram
     and n are similar only if they share (d1 + d2 - (m + n) * (100 - percent) /
     (100 + percent)) / 2 of these items.  Items are ordered from rare to common
     within the centre's members; what follows the first shared one must suffice.
+    Items of one member alone come first and are left out.
     """
     group = known.select("node", F.col("component").alias("group"))
     center_group = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
     told = (compared.join(group, "node", "left").join(center_group, "center", "left")
             .withColumn("group", F.coalesce("group", "node"))
             .withColumn("stray", F.col("group") != F.coalesce("leading", "center")))
-    unsettled = told.where("stray").select("center").distinct()
-    items = (told.join(unsettled, "center")
-             .withColumn("differs", F.size("differ")).withColumn("item", F.explode("differ"))
-             .drop("differ", "linked", "leading"))
-    items = cut_lineage(items)
-    counts = items.groupBy("center", "item").agg(F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("center", "node").orderBy(F.coalesce("n", F.lit(1)), "item")
-    placed = (items.join(counts, ["center", "item"], "left")
-              .withColumn("after", F.col("differs") - F.row_number().over(order) + 1)
-              .where("n is not null"))
+    told = told.withColumn("differs", F.size("differ"))
+    facts = told.select("center", "node", "size", "center_size", "group", "stray", "differs")
+    unsettled = (told.groupBy("center").agg(F.max("stray").alias("open"), F.min("group").alias("low"),
+                                            F.max("group").alias("high"))
+                 .where("open and low < high").select("center"))
+    # The count reads all columns, so that it and the join share one shuffle of the items.
+    items = (told.select("center", "node", "differ").join(unsettled, "center")
+             .select("center", "node", F.explode("differ").alias("item")).repartition("center", "item"))
+    counts = items.groupBy("center", "item").agg(F.count("node").alias("n")).where("n > 1")
+    shared = cut_lineage(items.join(counts, ["center", "item"]))
+    order = Window.partitionBy("center", "node").orderBy(F.desc("n"), F.desc("item"))
+    placed = (shared.withColumn("after", F.row_number().over(order)).drop("n")
+              .join(facts, ["center", "node"]))
     keep, lose = 100 + percent, 100 - percent
     listed = placed.where((2 * F.col("after") - F.col("differs")) * keep
                           >= (F.col("center_size") - F.col("size")) * lose)
     strays = placed.where("stray").select(
         "center", "item", *(F.col(c).alias(f"stray_{c}")
                             for c in ("node", "group", "size", "differs", "after")))
-    shared = F.least("after", "stray_after")
-    enough = ((2 * shared - F.col("differs") - F.col("stray_differs")) * keep
+    common = F.least("after", "stray_after")
+    enough = ((2 * common - F.col("differs") - F.col("stray_differs")) * keep
               + (F.col("size") + F.col("stray_size")) * lose >= 0)
     return (listed.join(strays, ["center", "item"]).where("group != stray_group").where(enough)
             .select(F.least("node", "stray_node").alias("center"),
@@ -175,12 +184,14 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0)))
     members = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
                           .where("node != center").select("center", "node").distinct())
-    texts = cut_lineage(lines.select("node", "line").join(pair_nodes(members), "node")
+    texts = cut_lineage(wanted_rows(lines.select("node", "line"), pair_nodes(members), "node")
                         .groupBy("node").agg(F.first("line").alias("line")))
-    compared = cut_lineage(_compare(members, texts, percent))
+    several = members.groupBy("center").agg((F.count("*") > 1).alias("several"))
+    compared = cut_lineage(_compare(members.join(several, "center"), texts, percent))
     links = compared.where("linked").select("center", "node")
     known = connected_components(links)
-    more = cut_lineage(_compare(_open_pairs(compared, known, percent), texts, percent)
+    open_pairs = _open_pairs(compared, known, percent).withColumn("several", F.lit(False))
+    more = cut_lineage(_compare(open_pairs, texts, percent)
                        .where("linked").select("center", "node"))
     return known if more.isEmpty() else connected_components(links.unionByName(more))
 
