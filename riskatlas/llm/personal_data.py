@@ -2,8 +2,9 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form.  A term
 that keeps company with one of them reveals it even where the entity itself is
-masked: its occurrences in the whole corpus are compared with those beside the
-entity, and terms that point to one entity too surely are masked as well.
+masked: its occurrences in the whole corpus are compared with those in texts that
+hold the entity, and terms that point to one entity too surely are masked
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ CARD = (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: Terms beside an entity that are looked at on each side, and how much text that may take.
-NEIGHBOURS, REACH = 3, 200
+#: How much text on each side of an entity tells its surroundings from others.
+REACH = 200
 _TERM = r"[\p{L}\p{N}_'-]+"
 
 
@@ -56,42 +57,47 @@ def entity_spans(text: Column, around: int = 0) -> Column:
                  lambda s: F.length(_digits(s["value"])).between(8, 15)))
 
 
-def _neighbours(found: DataFrame) -> DataFrame:
-    """The terms beside each entity with their places in the text."""
-    entity = found.select("row", F.explode("entities").alias("entity"))
-    left, right = F.col("entity.left"), F.col("entity.right")
-    # A term at the cut edge may be part of a longer one.
-    before = F.filter(find_spans(left, "term", _TERM),
-                      lambda s: (s["start"] > 0) | (F.length(left) < REACH))
-    after = F.filter(find_spans(right, "term", _TERM),
-                     lambda s: (s["end"] < F.length(right)) | (F.length(right) < REACH))
-    sides = F.concat(
-        F.transform(F.slice(F.reverse(before), 1, NEIGHBOURS), lambda s: F.struct(
-            F.lower(s["value"]).alias("term"),
-            (F.col("entity.start") - F.length(left) + s["start"]).alias("start"))),
-        F.transform(F.slice(after, 1, NEIGHBOURS), lambda s: F.struct(
-            F.lower(s["value"]).alias("term"), (F.col("entity.end") + s["start"]).alias("start"))))
-    return (entity.withColumn("context", F.xxhash64("entity.left", "entity.right"))
-            .withColumn("side", F.explode(sides))
-            .select("row", F.col("entity.value").alias("value"), "context", "side.term",
-                    "side.start"))
-
-
-def revealing_terms(beside: DataFrame, docs: DataFrame, text: str, surely: float,
-                    contexts: int) -> DataFrame:
+def _free_text() -> Column:
+    """The text with blanks in place of its entities, so that all places stay."""
+    return F.aggregate("entities", F.coalesce("given_text", F.lit("")), lambda text, s: F.overlay(
+        text, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+
+
+def _terms(found: DataFrame, *names: str) -> DataFrame:
+    """Every occurrence of a term outside the entities."""
+    return (found.select(*names, F.explode(F.regexp_extract_all(_free_text(), F.lit(_TERM), F.lit(0)))
+                         .alias("term")).withColumn("term", F.lower("term")))
+
+
+def revealing_terms(found: DataFrame, surely: float, contexts: int) -> DataFrame:
     """Pairs (``term``, ``value``) whose term points to the entity with at least ``surely``.
 
-    That share is the term's occurrences beside the entity among all its
-    occurrences in the corpus; it is reached in at least ``contexts``
-    different surroundings, so copies of one text prove nothing.
+    That share is the term's occurrences in texts that hold the entity among all
+    its occurrences in the corpus.  The two must meet in at least ``contexts``
+    different surroundings of the entity, so copies of one text prove nothing; a
+    text counts for as many as it has occurrences of the term.
     """
-    together = (beside.groupBy("term", "value", "context").agg(F.count("*").alias("n"))
-                .groupBy("term", "value").agg(F.sum("n").alias("beside"), F.count("*").alias("contexts"))
-                .where(F.col("contexts") >= contexts))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
-                        .alias("term")).groupBy("term").agg(F.count("*").alias("anywhere"))
-    return (words.join(together, "term").where(F.col("beside") >= surely * F.col("anywhere"))
-            .select("term", "value", F.log2(F.col("beside") / F.col("anywhere")).alias("bits")))
+    places = (found.select("row", F.explode("entities").alias("entity"))
+              .select("row", "entity.value", F.xxhash64("entity.left", "entity.right").alias("context")))
+    repeated = (places.groupBy("value").agg(F.count_distinct("context").alias("n"))
+                .where(F.col("n") >= contexts).select("value"))
+    held = cut_lineage(places.join(repeated, "value").groupBy("row", "value")
+                       .agg(F.array_sort(F.collect_set("context")).alias("around"))
+                       .select("row", "value", F.size("around").alias("places"),
+                               F.xxhash64("around").alias("around")))
+    # No entity can have more of a term than all texts with entities have together.
+    words = (_terms(found, (F.size("entities") > 0).alias("near")).groupBy("term")
+             .agg(F.count("*").alias("anywhere"), F.count_if("near").alias("near"))
+             .where((F.col("near") >= contexts) & (F.col("near") >= surely * F.col("anywhere")))
+             .select("term", "anywhere"))
+    uses = (_terms(found.join(held.select("row").distinct(), "row", "left_semi"), "row")
+            .groupBy("row", "term").agg(F.count("*").alias("n")).join(words, "term"))
+    return (uses.join(held, "row").groupBy("term", "value", "anywhere", "around")
+            .agg(F.sum("n").alias("n"), F.max(F.least("n", "places")).alias("contexts"))
+            .groupBy("term", "value", "anywhere")
+            .agg(F.sum("n").alias("together"), F.sum("contexts").alias("contexts"))
+            .where((F.col("contexts") >= contexts) & (F.col("together") >= surely * F.col("anywhere")))
+            .select("term", "value", F.log2(F.col("together") / F.col("anywhere")).alias("bits")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", surely: float = 0.5,
@@ -99,28 +105,28 @@ def find_personal_data(docs: DataFrame, text: str = "text", surely: float = 0.5,
     """Add ``personal``, the spans of personal data and of terms that reveal it.
 
     Kinds: ``email``, ``ip``, ``card`` (16 to 19 digits that pass the Luhn
-    test), ``phone`` (8 to 15 digits after a plus sign) and ``term``.  Null and
+    test), ``phone`` (8 to 15 digits after a plus sign) and ``term``, every
+    occurrence of a revealing term, also in texts without the entity.  Null and
     empty texts have none.  Repeated rows stay; a column named ``personal`` is
     replaced, and the text is left out unless ``keep_text``.
     """
     names = ["given_text" if c == text else name
              for c, name in zip(docs.columns, safe_names(docs))]
     safe = docs.toDF(*names)
-    found = safe.withColumn("entities", entity_spans(F.coalesce("given_text", F.lit("")), REACH))
-    found = cut_lineage((found if keep_text else found.drop("given_text"))
-                        .withColumn("row", F.monotonically_increasing_id()))
-    beside = cut_lineage(_neighbours(found))
-    telling = revealing_terms(beside, safe, "given_text", surely, contexts)
-    terms = (beside.join(telling, ["term", "value"]).groupBy("row").agg(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", (F.col("start") + F.length("term")).alias("end"),
-        F.col("term").alias("value"), F.lit("").alias("left"), F.lit("").alias("right")))
-        .alias("terms")))
-    apart = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"])
-                                                  & (t["start"] < e["end"])))
-    every = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.concat("entities", apart))
+    found = cut_lineage(
+        safe.withColumn("entities", entity_spans(F.coalesce("given_text", F.lit("")), REACH))
+        .withColumn("row", F.monotonically_increasing_id()))
+    telling = cut_lineage(revealing_terms(found, surely, contexts).select("term").distinct())
+    marked = cut_lineage(_terms(found, "row").join(telling, "term").groupBy("row")
+                         .agg(F.collect_set("term").alias("terms")))
+    terms = F.transform(
+        find_spans(_free_text(), "term", _TERM,
+                   wanted=lambda value: F.array_contains("terms", F.lower(value))),
+        lambda s: s.withField("value", F.lower(s["value"])))
+    every = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.concat("entities", terms))
     kept = [(c, name) for c, name in zip(docs.columns, names)
             if c != "personal" and (c != text or keep_text)]
-    return (found.join(terms, "row", "left")
+    return (found.join(marked, "row", "left")
             .select(*(F.col(name).alias(c) for c, name in kept),
                     sorted_spans(every, KINDS, start_first=False).alias("personal")))
 

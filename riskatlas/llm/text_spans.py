@@ -6,17 +6,21 @@ A span is a struct of ``kind``, ``start``, ``end`` (code points, end exclusive),
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,value:string,left:string,right:string>"
 
 
-def find_spans(text: Column, kind: str, pattern: str, around: int = 0) -> Column:
+def find_spans(text: Column, kind: str, pattern: str, around: int = 0,
+               wanted: Callable[[Column], Column] | None = None) -> Column:
     """All matches of a pattern, leftmost first, as an array of spans.
 
     The pattern must not match empty text.  Positions follow from the lengths
-    of the matches and of what lies between them.
+    of the matches and of what lies between them.  ``wanted`` tells by its value
+    whether a match is listed (default: all).
     """
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -31,8 +35,10 @@ def find_spans(text: Column, kind: str, pattern: str, around: int = 0) -> Column
         right = F.left(piece["next"], F.lit(around)) if around else F.lit("")
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
                         piece["value"].alias("value"), left.alias("left"), right.alias("right"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span.cast(SPAN)))
-                        .alias("spans"))
+        spans = F.concat(done["spans"], F.array(span.cast(SPAN)))
+        if wanted is not None:
+            spans = F.when(wanted(piece["value"]), spans).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     # The last piece has text but no match.
     matched = F.filter(pieces, lambda piece: piece["value"].isNotNull())
