@@ -1,8 +1,9 @@
 """Find credentials in texts: known forms, and tokens that pass tests of randomness.
 
 Tokens of no known form are tested as what they seem to encode (hex, base32 or
-base64): chi-squared uniformity of the alphabet, runs of digits and letters,
-and serial correlation.  Ordinary words, names and paths fail.  The share of
+base64): chi-squared uniformity of the alphabet, runs of digits and letters (of
+capitals and small letters where there are no digits), and serial correlation.
+Ordinary words, names and paths fail.  The share of
 tokens failed by chance is controlled per class of length, as short tokens give
 the tests less to go by.
 """
@@ -49,7 +50,11 @@ def judge_randomness(tokens: DataFrame) -> DataFrame:
                         .when(F.col("value").rlike("^[A-Z2-7]+=*$"), 32.0).otherwise(64.0))
             .withColumn("n", F.length("value").cast("double")).withColumn("squares", own)
             .withColumn("digits", F.length(F.regexp_replace("value", "[^0-9]", "")).cast("double"))
-            .withColumn("runs", F.length(F.regexp_replace("value", "[0-9]+|[^0-9]+", "x")))
+            .withColumn("capitals", F.length(F.regexp_replace("value", "[^A-Z]", "")).cast("double"))
+            .withColumn("small", F.length(F.regexp_replace("value", "[^a-z]", "")).cast("double"))
+            .withColumn("runs", F.length(F.when(
+                F.col("digits") > 0, F.regexp_replace("value", "[0-9]+|[^0-9]+", "x"))
+                .otherwise(F.regexp_replace("value", "[A-Z]+|[^A-Z]+", "x"))))
             .withColumn("codes", codes)
             .withColumn("mean", total(F.col("codes")) / F.col("n"))
             .withColumn("off", F.transform("codes", lambda c: c - F.col("mean")))
@@ -61,11 +66,17 @@ def judge_randomness(tokens: DataFrame) -> DataFrame:
     uniform = (signs / n * F.col("squares") - n - (signs - 1)) / F.sqrt(2 * (signs - 1) * (1 - 1 / n))
     share = F.when(signs == 32, 6.0).otherwise(10.0) / signs
     digit_share = (digits - n * share) / F.sqrt(n * share * (1 - share))
-    mixed = 2 * digits * (n - digits) / n
+    capitals, small = F.col("capitals"), F.col("small")
+    # Without digits, a token in both cases should have about as many letters of each.
+    cases = F.when((digits == 0) & (capitals > 0) & (small > 0),
+                   (capitals - small) / F.sqrt(capitals + small))
+    parted = F.when(digits > 0, digits).otherwise(capitals)
+    mixed = 2 * parted * (n - parted) / n
     runs = F.try_divide(F.col("runs") - mixed - 1, F.sqrt(mixed * (mixed - 1) / (n - 1)))
     serial = F.try_divide(F.col("serial"), F.col("spread")) * F.sqrt(n) + 1 / F.sqrt(n)
-    tests = [_two_sided(F.coalesce(z, F.lit(12.0))) for z in (uniform, digit_share, runs, serial)]
-    return told.withColumn("p", F.least(F.lit(1.0), len(tests) * F.least(*tests))).select(
+    # A test that is undefined for a token says nothing about it.
+    tests = F.transform(F.array_compact(F.array(uniform, digit_share, cases, runs, serial)), _two_sided)
+    return told.withColumn("p", F.least(F.lit(1.0), F.size(tests) * F.array_min(tests))).select(
         *tokens.columns, "p")
 
 
@@ -88,8 +99,8 @@ def find_secrets(docs: DataFrame, text: str = "text",
 
     Kinds: ``assign`` (a value of 6 or more signs given to a password, secret,
     token or key), ``access`` (cloud access key ids), ``hex`` (24 or more hex
-    digits) and ``random`` (other tokens of 20 or more signs, digits among
-    them, that look random and touch none of the others).  Null and empty texts
+    digits) and ``random`` (other tokens of 20 or more signs that look random
+    and touch none of the others).  Null and empty texts
     have none.  Repeated rows stay; a column named ``secrets`` is replaced.
     """
     body = F.coalesce(F.col("given_text"), F.lit(""))
@@ -99,7 +110,7 @@ def find_secrets(docs: DataFrame, text: str = "text",
         F.filter(find_spans(body, "assign", ASSIGNMENT), lambda s: F.length(
             F.regexp_replace(s["value"], _ASSIGNED_VALUE, "")) >= 6),
         find_spans(body, "access", ACCESS_KEY), find_spans(body, "hex", LONG_HEX))
-    tokens = F.filter(find_spans(body, "random", LONG_TOKEN), lambda s: s["value"].rlike("[0-9]"))
+    tokens = find_spans(body, "random", LONG_TOKEN)
     found = cut_lineage(safe.withColumn("known", known).withColumn("tokens", tokens)
                         .drop("given_text").withColumn("row", F.monotonically_increasing_id()))
     free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"])
