@@ -27,6 +27,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 GAPS = " .-_*"
 SWAP_COST, DROP_COST = 1.0, 0.5
+#: Cost of dropping one of just two equal letters, which ordinary words have too.
+PAIR_COST = 4.0
 BEGINNINGS = (4, 5, 6, 8)
 #: Labelled rows that the classifier is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -80,13 +82,15 @@ def read_disguised(token: str, costs: np.ndarray) -> str:
     for i, sign in enumerate(token):
         options = [(sign, 0.0)] + [(c, SWAP_COST) for c in LOOKALIKES.get(sign, "")]
         repeats = i > 0 and sign.isalpha() and sign.lower() == token[i - 1].lower()
+        pair = repeats and sign.lower() not in (token[i - 2:i - 1].lower(), token[i + 1:i + 2].lower())
+        drop = PAIR_COST if pair else DROP_COST
         lone = (sign in GAPS and 0 < i < last and (i < 2 or token[i - 2] in GAPS)
                 and (i + 2 > last or token[i + 2] in GAPS))
         reached = {}
         for (one, two), (cost, path) in best.items():
             if repeats or lone:
-                if (one, two) not in reached or reached[one, two][0] > cost + DROP_COST:
-                    reached[one, two] = cost + DROP_COST, path
+                if (one, two) not in reached or reached[one, two][0] > cost + drop:
+                    reached[one, two] = cost + drop, path
             for letter, extra in options:
                 symbol = int(_symbol[ord(letter)]) if letter < "\x80" else _FOREIGN
                 total = cost + extra + costs[one, two, symbol]
@@ -103,7 +107,7 @@ def read_disguised(token: str, costs: np.ndarray) -> str:
 
 
 def _suspicious(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte spans of words with look-alikes or tripled letters, and of spaced-out words."""
+    """Byte spans of words with look-alikes or repeated letters, and of spaced-out words."""
     n = len(data)
     letter = _letters[data]
     edge = np.zeros(n + 1, bool)
@@ -122,9 +126,10 @@ def _suspicious(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, _, _ = find_words(data, offsets, SPACED_WORDS)
     near_letter = np.zeros(n, bool)
     near_letter[:-1] = _stand_ins[data[:-1]] & letter[1:]
-    triple = np.zeros(n, bool)
-    triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
-    flags = np.concatenate([[0], np.cumsum(near_letter | triple)])
+    near_letter[1:] |= _stand_ins[data[1:]] & letter[:-1]
+    double = np.zeros(n, bool)
+    double[1:] = letter[1:] & letter[:-1] & ((data[1:] | 0x20) == (data[:-1] | 0x20))
+    flags = np.concatenate([[0], np.cumsum(near_letter | double)])
     odd = flags[ends] > flags[starts]
     np.add.at(marks, starts[odd], 1)
     np.add.at(marks, ends[odd], -1)
