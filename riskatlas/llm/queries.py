@@ -19,9 +19,12 @@ from riskatlas.llm.personal_data import find_personal_data
 from riskatlas.llm.secrets import find_secrets
 from riskatlas.llm.shingle_join import shingle_groups
 from riskatlas.llm.text_spans import span_text
+from riskatlas.llm.token_files import read_token_files, write_token_files
 from riskatlas.llm.toxicity import ToxicWords, learn_toxic_words, score_toxicity
+from riskatlas.sources.workspace import fresh_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 #: A score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 
@@ -80,6 +83,14 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of all documents as flat binary files and tell where each one lies."""
+    folder = fresh_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(_documents(spark, sf_dir), folder, tokenizer)
+    return read_token_files(spark, folder, tokenizer)
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return shingle_groups(_documents(spark, sf_dir), size=4, percent=85)
