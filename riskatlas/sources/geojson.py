@@ -1,12 +1,14 @@
-"""GeoJSON features: read feature files, and write map layers as feature sequences.
+"""GeoJSON features: read feature files, and write map layers as feature collections.
 
-Features are written one per line (a GeoJSON text sequence), so every task
-writes its own part and any reader can split the files.  A whole
-FeatureCollection document can be read too, but one document is one task.
+A FeatureCollection is one document, so one task reads or writes it.  Large
+inputs can also come with one feature per line, which any number of tasks read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,16 +55,52 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType,
 
 
 def feature_json(feature_id, properties, geometry):
-    """A GeoJSON Feature as JSON text (geometry written as a MultiPolygon)."""
+    """A GeoJSON Feature as JSON text (a shape is written as a MultiPolygon, nulls stay)."""
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), geometry.alias("coordinates"))
     return F.to_json(F.struct(
         F.lit("Feature").alias("type"), feature_id.alias("id"), properties.alias("properties"),
-        F.struct(F.lit("MultiPolygon").alias("type"), geometry.alias("coordinates"))
-        .alias("geometry")))
+        F.when(geometry.isNotNull(), shape).alias("geometry")), {"ignoreNullFields": "false"})
+
+
+def write_collections(features: DataFrame, path: str, order: str, key: str | None = None) -> None:
+    """Write the ``feature`` texts as FeatureCollection documents that any viewer opens.
+
+    Without ``key`` they form one document, otherwise one per value in a folder
+    ``key=value``.  Features are sorted by ``order``, one per line.  A document is
+    one file, so one task writes it, a few features at a time.
+    """
+    keys = [key] if key else []
+    dealt = features.repartition(key) if key else features.repartition(1)
+    rows = dealt.sortWithinPartitions(*keys, order).select(
+        F.col(key).cast("string").alias("key") if key else F.lit("").alias("key"), "feature")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, place = None, 0
+        for batch in batches:
+            lines = []
+            for name, feature in zip(*(batch.column(c).to_pylist() for c in ("key", "feature"))):
+                if name == current:
+                    lines.append((name, "," + feature))
+                    continue
+                if current is not None:
+                    lines.append((current, "]}"))
+                lines += [(name, '{"type":"FeatureCollection","features":['), (name, feature)]
+                current = name
+            yield _lines(lines, place)
+            place += len(lines)
+        if current is not None:
+            yield _lines([(current, "]}")], place)
+
+    texts = (rows.mapInArrow(run, "key string, place long, value string")
+             .withColumn("key", F.col("key").cast(features.schema[key].dataType if key else "string"))
+             .sortWithinPartitions("key", "place"))
+    writer = texts.select(*(F.col("key").alias(k) for k in keys), "value").write.mode("overwrite")
+    writer = writer.option("compression", "none").option("maxRecordsPerFile", 0)
+    (writer.partitionBy(key) if key else writer).text(path)
 
 
-def write_features(features: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a ``feature`` text column, one feature per line, one folder per partition."""
-    writer = features.write.mode("overwrite").option("compression", "none")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+def _lines(lines: list[tuple[str, str]], place: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([key for key, _ in lines], pa.string()),
+         pa.array(range(place, place + len(lines)), pa.int64()),
+         pa.array([text for _, text in lines], pa.string())], names=["key", "place", "value"])
