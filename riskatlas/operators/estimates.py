@@ -146,6 +146,26 @@ def direct_survey_estimates(clean: DataFrame) -> DataFrame:
         "mean_score", "n_households")
 
 
+def benchmark_area_rates(built: DataFrame, clean: DataFrame) -> DataFrame:
+    """Scale built area rates so that each region's mean equals its survey rate.
+
+    ``factor`` is the mean observed status of the surveyed children in a region's
+    areas, divided by the region's mean rate weighted by ``n``.  Areas without a
+    region keep their rate, as do regions without surveyed children or with zero
+    rates only; their ``factor`` is null.
+    """
+    observed = surveyed(clean).groupBy("area_code").agg(
+        F.sum("works").alias("working"), F.count("works").alias("surveyed"))
+    regions = (built.where("region_id is not null").join(observed, "area_code", "left")
+               .groupBy("region_id").agg(
+                   F.try_divide(F.sum("working"), F.sum("surveyed")).alias("survey_rate"),
+                   F.try_divide(F.sum(F.col("n") * F.col("rate")), F.sum("n")).alias("mean_rate")))
+    factors = regions.select("region_id", F.try_divide("survey_rate", "mean_rate").alias("factor"))
+    return built.join(factors, "region_id", "left").select(
+        "area_code", "region_id", "n", "rate", "factor",
+        (F.col("rate") * F.coalesce("factor", F.lit(1.0))).alias("benchmarked_rate"))
+
+
 def score_bands(clean: DataFrame, bands: int = 10) -> DataFrame:
     """Calibration of scores against observed status by score band."""
     obs = surveyed(clean)

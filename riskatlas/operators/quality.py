@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskatlas.functions.classes import CLASS_LABELS, equal_interval_class, normalize_class
+from riskatlas.functions.classes import (CLASS_LABELS, class_order, equal_interval_class,
+                                         normalize_class)
 from riskatlas.functions.codes import nan_to_null, normalize_code
+from riskatlas.functions.normal import between
 from riskatlas.operators.estimates import Z_95
 
 
@@ -124,6 +126,62 @@ def classify_delivered(estimates: DataFrame) -> DataFrame:
     return out.withColumn("agrees", agrees)
 
 
+def class_confidence(estimates: DataFrame) -> DataFrame:
+    """How certain each delivered row's computed class is, given the error of its rate.
+
+    ``confidence`` is the probability that a normal variable around the rate,
+    with ``std_error`` as its standard deviation, lies between the edges of the
+    class; the lowest and the highest class are open to their side.  It is 1
+    without an error or if all rates are equal, and null without a rate or a
+    usable ``rate_sd`` and ``n``.
+    """
+    sd = nan_to_null("rate_sd")
+    df = estimates.select(
+        normalize_code("area_code").alias("area_code"), nan_to_null("rate").alias("rate"),
+        F.when((sd >= 0) & (F.col("n") >= 1), sd / F.sqrt(F.col("n").cast("double"))).alias("std_error"))
+    lo, hi = (df.select(f("rate")).scalar() for f in (F.min, F.max))
+    df = df.withColumns({"computed_class": equal_interval_class(F.col("rate"), lo, hi),
+                         "_lo": lo, "_width": (hi - lo) / len(CLASS_LABELS)})
+    df = df.withColumn("_place", class_order("computed_class"))
+
+    def edge(below: int, open_class: int) -> Column:
+        place = F.when(F.col("_place") != open_class, F.col("_place") - below)
+        return F.col("_lo") + F.col("_width") * place
+
+    # Rounding can put a rate on an edge a hair beyond it.
+    zero = F.lit(0.0)
+    df = df.withColumns({
+        "_down": F.when(F.col("std_error") > 0, (F.col("rate") - edge(1, 1)) / F.col("std_error")),
+        "_up": F.when(F.col("std_error") > 0, (edge(0, len(CLASS_LABELS)) - F.col("rate")) / F.col("std_error"))})
+    df = df.withColumns({c: F.when(F.col(c).isNotNull(), F.greatest(c, zero)) for c in ("_down", "_up")})
+    sure = (F.col("std_error") == 0) | (F.col("_width") == 0)
+    known = F.col("rate").isNotNull() & F.col("std_error").isNotNull()
+    return df.select("area_code", "rate", "std_error", "computed_class", F.when(
+        known, F.when(sure, 1.0).otherwise(between(F.col("_down"), F.col("_up")))).alias("confidence"))
+
+
+def class_transitions(deliveries: DataFrame) -> DataFrame:
+    """Areas whose class differs from that of their previous delivery.
+
+    A delivery is all rows with one ``delivered_at``; of an area's rows in it,
+    that with the greatest ``estimate_id`` counts.  Deliveries that lack the area
+    are skipped, and its first one gives no row.  A missing class differs from
+    every label and equals another missing one.
+    """
+    rows = deliveries.select(
+        normalize_code("area_code").alias("area_code"), "delivered_at", "estimate_id",
+        F.struct("delivered_at", normalize_class("risk_class").alias("class"),
+                 nan_to_null("rate").alias("rate")).alias("new"))
+    counting = rows.groupBy("area_code", "delivered_at").agg(F.max_by("new", "estimate_id").alias("new"))
+    before = F.lag("new").over(Window.partitionBy("area_code").orderBy("delivered_at"))
+    return (counting.withColumn("old", before)
+            .where(F.col("old").isNotNull() & ~F.col("old.class").eqNullSafe(F.col("new.class")))
+            .select("area_code", F.col("old.delivered_at").alias("from_delivery"),
+                    F.col("new.delivered_at").alias("to_delivery"), F.col("old.class").alias("old_class"),
+                    F.col("new.class").alias("new_class"), F.col("old.rate").alias("old_rate"),
+                    F.col("new.rate").alias("new_rate")))
+
+
 def estimate_reconciliation(estimates: DataFrame, built: DataFrame) -> DataFrame:
     """Delivered vs built estimates per code (full outer match)."""
     delivered = estimates.groupBy(normalize_code("area_code").alias("area_code")).agg(

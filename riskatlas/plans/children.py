@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskatlas.operators import approx, estimates, ingest, profile, summaries
+from riskatlas.operators import approx, estimates, households, ingest, profile, summaries
 from riskatlas.sources import tables
 from riskatlas.sources.workspace import cut_lineage
 from riskatlas.sources.writers import write_table
@@ -71,6 +71,17 @@ def direct_survey_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimates.direct_survey_estimates(load_clean(spark, base_dir))
 
 
+def benchmark_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Built area rates scaled to agree with each region's direct survey rate."""
+    clean = cut_lineage(load_clean(spark, base_dir))
+    return estimates.benchmark_area_rates(cut_lineage(estimates.build_area_estimates(clean)), clean)
+
+
+def build_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the household table from child records and write it."""
+    return write_table(households.build_households(load_clean(spark, base_dir)), spark, "households")
+
+
 def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean score against observed working rate by score band."""
     return estimates.score_bands(load_clean(spark, base_dir))
@@ -298,3 +309,32 @@ SELECT scope_id, avg(rate) AS mean_rate, avg(rate_male) AS mean_male,
                   for c, k in zip(_CLASSES, ("muy_baja", "baja", "media", "alta", "muy_alta")))}
 FROM scoped GROUP BY scope_id
 """
+
+BENCHMARK_AREA_RATES_SQL = f"""
+WITH {_BUILT},
+observed AS (
+    SELECT area_code, sum(works) AS working, count(works) AS surveyed
+    FROM clean WHERE source = 'survey' AND works IS NOT NULL GROUP BY area_code),
+factors AS (
+    SELECT region_id, (sum(working) / sum(surveyed)) / nullif(sum(n * rate) / sum(n), 0) AS factor
+    FROM built LEFT JOIN observed USING (area_code)
+    WHERE region_id IS NOT NULL GROUP BY region_id)
+SELECT area_code, region_id, n, rate, factor, rate * coalesce(factor, 1) AS benchmarked_rate
+FROM built LEFT JOIN factors USING (region_id)"""
+
+_MOST_FREQUENT = ", ".join(f"""
+{c}_values AS (
+    SELECT household_id, first({c} ORDER BY k DESC, {c}) AS {c}, count(*) AS {c}_kinds
+    FROM (SELECT household_id, {c}, count(*) AS k FROM clean WHERE {c} IS NOT NULL GROUP BY ALL)
+    GROUP BY household_id)""" for c in households.SHARED_COLUMNS)
+
+BUILD_HOUSEHOLDS_SQL = f"""
+WITH {_LATEST}, {_MOST_FREQUENT},
+children_of AS (
+    SELECT household_id, count(*) AS n_children, min(recorded_at) AS first_recorded_at
+    FROM clean GROUP BY household_id)
+SELECT household_id, n_children, first_recorded_at, {", ".join(households.SHARED_COLUMNS)},
+       list_filter([{", ".join(f"CASE WHEN {c}_kinds > 1 THEN '{c}' END"
+                               for c in households.SHARED_COLUMNS)}], lambda x: x IS NOT NULL) AS conflicts
+FROM children_of {" ".join(f"LEFT JOIN {c}_values USING (household_id)"
+                           for c in households.SHARED_COLUMNS)}"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskatlas.functions.classes import normalize_class
 from riskatlas.functions.codes import nan_to_null, normalize_code
-from riskatlas.operators import estimates, models
+from riskatlas.operators import estimates, models, survey
 from riskatlas.plans.children import built_estimates, load_clean
 from riskatlas.sources import tables
 from riskatlas.sources.workspace import cut_lineage, job_dir
@@ -90,6 +90,17 @@ def shrink_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return shrunk_rates(clean, tables.area_estimates(spark, base_dir))
 
 
+def calibrate_survey_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights with which the surveyed children represent each region's population."""
+    return survey.calibrate_survey_weights(cut_lineage(load_clean(spark, base_dir).where(
+        "source = 'survey'")), tables.population_profile(spark, base_dir))
+
+
+def risk_factor_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odds ratios of child labour for household and child attributes."""
+    return survey.risk_factor_odds(load_clean(spark, base_dir))
+
+
 def area_rate_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every area's prevalence from each source side by side, to choose what to report.
 

@@ -46,6 +46,16 @@ def classify_delivered_estimates(spark: SparkSession, base_dir: str) -> DataFram
     return quality.classify_delivered(tables.area_estimates(spark, base_dir))
 
 
+def class_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How certain each delivered area's risk class is."""
+    return quality.class_confidence(tables.area_estimates(spark, base_dir))
+
+
+def class_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas whose risk class changed from one delivery of the estimates to the next."""
+    return quality.class_transitions(tables.estimate_deliveries(spark, base_dir))
+
+
 def estimate_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered against built estimates, area by area."""
     built = built_estimates(load_clean(spark, base_dir))
@@ -134,6 +144,23 @@ c AS (
 SELECT *, coalesce(delivered_class = computed_class, false) AS agrees FROM c
 """
 
+CLASS_TRANSITIONS_SQL = f"""
+WITH rows AS (
+    SELECT {_CODE.format(c='area_code')} AS area_code, delivered_at, estimate_id,
+           CASE WHEN risk_class NOT IN ('nan', 'None') THEN risk_class END AS class,
+           {_NONAN.format(c='rate')} AS rate
+    FROM estimate_deliveries),
+counting AS (
+    SELECT * FROM rows
+    QUALIFY row_number() OVER (PARTITION BY area_code, delivered_at ORDER BY estimate_id DESC) = 1),
+pairs AS (
+    SELECT *, lag(delivered_at) OVER w AS from_delivery, lag(class) OVER w AS old_class,
+           lag(rate) OVER w AS old_rate
+    FROM counting WINDOW w AS (PARTITION BY area_code ORDER BY delivered_at))
+SELECT area_code, from_delivery, delivered_at AS to_delivery, old_class, class AS new_class,
+       old_rate, rate AS new_rate
+FROM pairs WHERE from_delivery IS NOT NULL AND old_class IS DISTINCT FROM class"""
+
 UNMATCHED_AREA_KEYS_SQL = f"""
 WITH {_LATEST},
 t AS (

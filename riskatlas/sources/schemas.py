@@ -29,6 +29,11 @@ AREA_ESTIMATES = _struct(
     ("rate_lower", _D), ("rate_upper", _D), ("risk_class", _S), ("expected_cases", _L),
 )
 
+ESTIMATE_DELIVERIES = _struct(
+    ("estimate_id", _L), ("delivered_at", _TS), ("area_code", _S), ("region_id", _I),
+    ("rate", _D), ("n", _L), ("risk_class", _S),
+)
+
 SEX_RATES = _struct(
     ("area_code", _S), ("region_id", _I), ("rate_male", _D), ("rate_female", _D),
     ("gap", _D),
@@ -67,6 +72,7 @@ BUILT_SEX_RATES = _struct(
 BY_NAME = {
     "children": CHILDREN,
     "area_estimates": AREA_ESTIMATES,
+    "estimate_deliveries": ESTIMATE_DELIVERIES,
     "sex_rates": SEX_RATES,
     "area_features": AREA_FEATURES,
     "region_features": REGION_FEATURES,

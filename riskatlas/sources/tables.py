@@ -25,6 +25,10 @@ def area_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "area_estimates")
 
 
+def estimate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "estimate_deliveries")
+
+
 def sex_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sex_rates")
 

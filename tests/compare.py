@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("children", "area_estimates", "sex_rates", "area_features", "region_features",
+TABLES = ("children", "area_estimates", "estimate_deliveries", "sex_rates", "area_features", "region_features",
           "population_profile")
 
 

@@ -25,6 +25,9 @@ CASES = [
     (quality.region_mismatches, quality.REGION_MISMATCHES_SQL),
     (quality.validate_area_estimates, quality.VALIDATE_AREA_ESTIMATES_SQL),
     (quality.classify_delivered_estimates, quality.CLASSIFY_DELIVERED_ESTIMATES_SQL),
+    (quality.class_transitions, quality.CLASS_TRANSITIONS_SQL),
+    (children.benchmark_area_rates, children.BENCHMARK_AREA_RATES_SQL),
+    (children.build_households, children.BUILD_HOUSEHOLDS_SQL),
     (quality.estimate_reconciliation, quality.ESTIMATE_RECONCILIATION_SQL),
 ]
 
