@@ -30,25 +30,22 @@ def clean_sex_rates(rates: DataFrame) -> DataFrame:
             .withColumn("rate_female", nan_to_null("rate_female")))
 
 
-def area_names(features: DataFrame) -> DataFrame:
-    """(area_code, area_name) of every boundary feature, code padded."""
-    return features.select(normalize_code("area_code").alias("area_code"), "area_name")
-
-
-def enrich_areas(estimates: DataFrame, rates: DataFrame, features: DataFrame) -> DataFrame:
+def enrich_areas(estimates: DataFrame, rates: DataFrame, features: DataFrame,
+                 more: tuple[str, ...] = ()) -> DataFrame:
     """Estimates left-joined to rates by sex (same code and region) and to area names.
 
     Repeated keys multiply rows and null keys match nothing, as an equi-join
     does.  Spark picks the join strategy from table sizes; none is forced,
-    because every side grows with the number of areas.
+    because every side grows with the number of areas.  ``more`` names further
+    columns to take from the matched features.
     """
     est = clean_estimates(estimates)
     sr = clean_sex_rates(rates).select(
         F.col("area_code").alias("_sr_code"), F.col("region_id").alias("_sr_region"),
         "rate_male", "rate_female", "gap")
-    names = area_names(features).select(F.col("area_code").alias("_nm_code"), "area_name")
+    names = features.select(normalize_code("area_code").alias("_nm_code"), "area_name", *more)
     joined = (est
               .join(sr, (est["area_code"] == sr["_sr_code"])
                     & (est["region_id"] == sr["_sr_region"]), "left")
               .join(names, F.col("area_code") == F.col("_nm_code"), "left"))
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *more)

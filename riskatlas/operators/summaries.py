@@ -173,17 +173,22 @@ def class_legend(estimates: DataFrame, k: int = 5) -> DataFrame:
                                                    F.col("upper")))
 
 
-def region_options(estimates: DataFrame, region_features: DataFrame) -> DataFrame:
-    """The all-regions entry plus one labelled entry per region in the estimates."""
+def region_names(region_features: DataFrame) -> DataFrame:
+    """The name of each region; of repeated features the last one counts."""
     code = F.trim(F.col("region_code"))
     as_int = code.cast("int")
     checked = F.when(as_int.isNull(), F.raise_error(
         F.concat(F.lit("region_code is not an integer: "), F.col("region_code")))
     ).otherwise(as_int)
-    names = (region_features
-             .select(checked.alias("region_id"), "feature_id", "region_name")
-             .groupBy("region_id")
-             .agg(F.max_by("region_name", "feature_id").alias("region_name")))
+    return (region_features
+            .select(checked.alias("region_id"), "feature_id", "region_name")
+            .groupBy("region_id")
+            .agg(F.max_by("region_name", "feature_id").alias("region_name")))
+
+
+def region_options(estimates: DataFrame, region_features: DataFrame) -> DataFrame:
+    """The all-regions entry plus one labelled entry per region in the estimates."""
+    names = region_names(region_features)
     regions = estimates.where(F.col("region_id").isNotNull()).select("region_id").distinct()
     labelled = regions.join(names, "region_id", "left").select(
         F.col("region_id").cast("int").alias("region_id"),

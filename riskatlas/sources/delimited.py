@@ -1,7 +1,8 @@
-"""Delimited (CSV) tables: read delivered files with a declared schema.
+"""Delimited (CSV) tables: write them, and read delivered files with a declared schema.
 
 Codes are read as text, so a zero-padded ``0101`` keeps its leading zero;
-the header names the columns (in any order), and an empty field is null.
+the header names the columns (in any order).  An empty field is null, a quoted
+empty one is empty text, and quotes in a text are doubled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,17 @@ from pyspark.sql import types as T
 from riskatlas.sources import schemas
 
 
+_FORMAT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"',
+           "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for an empty field while a file is read, so that empty text differs from it.
+_NO_VALUE = "\0"
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Write a table as comma-separated files with a header, so that every value survives."""
+    df.write.options(**_FORMAT, nullValue="", emptyValue='""').csv(path)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = ",") -> DataFrame:
     """Read UTF-8 delimited files with a header line, typed by ``schema``.
@@ -21,9 +33,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     as text and cast to its declared type; a missing column or a value that
     does not fit its type is an error, not a silent null.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("encoding", "UTF-8").option("sep", sep).option("nullValue", "")
-           .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.options(**_FORMAT, sep=sep, nullValue=_NO_VALUE, emptyValue="")
+           .option("multiLine", True).option("mode", "FAILFAST").csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
