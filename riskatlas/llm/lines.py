@@ -9,10 +9,11 @@ connected group of lines only the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskatlas.llm.components import connected_components
@@ -174,6 +175,18 @@ def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFram
                     F.greatest("node", "stray_node").alias("node")).distinct())
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a step's shuffle files once the step's table is stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Components (``node``, ``component``) of similar lines among ``node``, ``line`` rows.
 
@@ -181,6 +194,11 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     derived from the differences to that line: two lines can only be similar to
     each other, and not to it, if they differ from it in much the same shingles.
     """
+    with _freed_shuffles(lines.sparkSession):
+        return _similar_lines(lines, percent)
+
+
+def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0)))
     members = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
                           .where("node != center").select("center", "node").distinct())
