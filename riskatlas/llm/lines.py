@@ -99,12 +99,29 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
 
 
+def _needed(differs: int, size: int, center_size: int, linked: bool, percent: int) -> int:
+    """How many of the items in which a set differs from a centre a similar set must share.
+
+    Sets of sizes m and n that differ from the centre in d and e items, c of them
+    shared, are similar if (d + e - 2c) * (100 + percent) <= (m + n) * (100 - percent).
+    The other set has at least c such items, and at most so many more items than
+    the centre; next to a linked set, the other one isn't linked itself.
+    """
+    keep, lose = 100 + percent, 100 - percent
+    least = -((center_size + size) * lose - differs * keep) // (keep + lose)
+    if linked:
+        least = max(least, -(-(differs * keep + (center_size - size) * lose) // (2 * keep)))
+    return max(least, 1)
+
+
 def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Compare ``center`` and ``node``: their set sizes, the shingles in one only, the verdict.
+    """Compare ``center`` and ``node``: their set sizes, in how many shingles they differ, the verdict.
 
-    Pairs that are not ``several`` return no shingles.
+    ``differ`` lists these shingles, those that the centre lacks first, since
+    they are rarer.  It ends where what follows can't be enough for another
+    similar set; pairs that are not ``several`` list none.
     """
-    names = ["center", "node", "size", "center_size", "differ", "linked"]
+    names = ["center", "node", "size", "center_size", "differs", "differ", "linked"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,49 +135,56 @@ def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
                 differ = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sides)]
                 count = np.array([len(d) for d in differ])
                 size, center_size = (np.array([len(s) for s in side]) for side in sides)
+                linked = count * (100 + percent) <= (size + center_size) * (100 - percent)
                 several = batch.column("several").slice(low, high - low).to_pylist()
-                differ = [d if s else d[:0] for d, s in zip(differ, several)]
+                for i, items in enumerate(differ):
+                    if not several[i] or not len(items):
+                        differ[i] = items[:0]
+                        continue
+                    known = sides[1][i]
+                    common = known[np.minimum(np.searchsorted(known, items), len(known) - 1)] == items
+                    needed = _needed(*(int(n[i]) for n in (count, size, center_size)), linked[i], percent)
+                    differ[i] = np.concatenate([items[~common], items[common]])[:max(len(items) - needed + 1, 0)]
                 ends = np.concatenate([[0], np.cumsum([len(d) for d in differ])]).astype(np.int32)
-                linked = count * (100 + percent) <= (size + center_size) * (100 - percent)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).slice(low, high - low) for c in ("center", "node")]
-                    + [pa.array(size), pa.array(center_size),
+                    + [pa.array(size), pa.array(center_size), pa.array(count),
                        pa.ListArray.from_arrays(ends, np.concatenate(differ).view(np.int64)),
                        pa.array(linked)], names=names)
 
     center = lines.select(F.col("node").alias("center"), F.col("line").alias("center_line"))
     return pairs.join(lines, "node").join(center, "center").select(
         "center", "node", "several", "line", "center_line").mapInArrow(
-        run, "center long, node long, size long, center_size long, differ array<long>, linked boolean")
+        run, "center long, node long, size long, center_size long, differs long,"
+             " differ array<long>, linked boolean")
 
 
 def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components whose differences to one centre may agree enough.
 
-    With d items in which a set differs from the centre, two sets of sizes m
-    and n are similar only if they share (d1 + d2 - (m + n) * (100 - percent) /
-    (100 + percent)) / 2 of these items.  Items are ordered from rare to common
-    within the centre's members; what follows the first shared one must suffice.
-    Items of one member alone come first and are left out.
+    At least one of the two is a stray, outside the centre's component.  Both list
+    the first item that they share, and what follows it must suffice in both.
+    Items that no stray lists, or only one set, are left out.
     """
     group = known.select("node", F.col("component").alias("group"))
     center_group = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
     told = (compared.join(group, "node", "left").join(center_group, "center", "left")
             .withColumn("group", F.coalesce("group", "node"))
             .withColumn("stray", F.col("group") != F.coalesce("leading", "center")))
-    told = told.withColumn("differs", F.size("differ"))
     facts = told.select("center", "node", "size", "center_size", "group", "stray", "differs")
     unsettled = (told.groupBy("center").agg(F.max("stray").alias("open"), F.min("group").alias("low"),
                                             F.max("group").alias("high"))
                  .where("open and low < high").select("center"))
     # The count reads all columns, so that it and the join share one shuffle of the items.
-    items = (told.select("center", "node", "differ").join(unsettled, "center")
-             .select("center", "node", F.explode("differ").alias("item")).repartition("center", "item"))
-    counts = items.groupBy("center", "item").agg(F.count("node").alias("n")).where("n > 1")
+    items = (told.select("center", "node", "stray", "differs", F.posexplode("differ").alias("at", "item"))
+             .join(unsettled, "center")
+             .select("center", "item", "node", "stray", (F.col("differs") - F.col("at")).cast("int").alias("after"))
+             .repartition("center", "item"))
+    counts = (items.groupBy("center", "item")
+              .agg(F.count("node").alias("n"), F.max("stray").alias("any"), F.max("after").alias("most"))
+              .where("n > 1 and any and most > 0").select("center", "item"))
     shared = cut_lineage(items.join(counts, ["center", "item"]))
-    order = Window.partitionBy("center", "node").orderBy(F.desc("n"), F.desc("item"))
-    placed = (shared.withColumn("after", F.row_number().over(order)).drop("n")
-              .join(facts, ["center", "node"]))
+    placed = shared.drop("stray").join(facts, ["center", "node"])
     keep, lose = 100 + percent, 100 - percent
     listed = placed.where((2 * F.col("after") - F.col("differs")) * keep
                           >= (F.col("center_size") - F.col("size")) * lose)
