@@ -228,7 +228,13 @@ class ToxicWords:
         return 1 / (1 + np.exp(-(self.curve[0] + evidence @ self.curve[1:])))
 
     def fit_curve(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression with a small ridge, by Newton steps."""
+        """Logistic regression with a small ridge, by Newton steps.
+
+        Without toxic examples no text counts as toxic.
+        """
+        if not toxic.any():
+            self.curve = np.array([-30.0, 0.0, 0.0])
+            return
         x = np.column_stack([np.ones(len(evidence)), evidence])
         ridge = np.diag([1e-3, 0.1, 0.1])
         for _ in range(25):

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Records per WARC file; files are read whole, so this bounds a task's memory.
@@ -27,11 +28,14 @@ BATCH_BYTES = 4 << 20
 #: Fields behind the URL in the header lines of each version.
 ARC_FIELDS = {b"1": 4, b"2": 9}
 
+_URI = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:\S")
+
 _CAPTURES = ("record_id string, uri string, ip string, captured_at timestamp, content_type string,"
-             " http_head binary, payload binary, payload_bytes long, payload_digest string")
+             " http_head binary, payload binary, payload_bytes long, payload_digest string,"
+             " skipped_bytes long")
 _RECORDS = ("record_type string, record_id string, uri string, captured_at timestamp,"
             " payload binary, payload_bytes long, payload_digest string, refers_to string,"
-            " refers_to_at timestamp")
+            " refers_to_uri string, refers_to_at timestamp")
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +69,12 @@ def arc_time(digits: bytes) -> datetime | None:
 
 
 def arc_captures(content: bytes, name: str) -> Iterator[dict]:
-    """The records of one ARC file; stops where a header or length can't be right."""
-    at, fields = 0, ARC_FIELDS[b"1"]
+    """The records of one ARC file.
+
+    Where a header can't be right, reading goes on at the next line that looks
+    like one; the record there tells the bytes between as ``skipped_bytes``.
+    """
+    at, fields, skipped = 0, ARC_FIELDS[b"1"], 0
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):
             at += 1
@@ -76,13 +84,19 @@ def arc_captures(content: bytes, name: str) -> Iterator[dict]:
         if header[0].startswith(b"filedesc://"):
             # The version block's own header has the fields of version 1.
             header = content[at:line_end].rstrip(b"\r").split(b" ")
-        if line_end < 0 or len(header) < 5 or not header[-1].isdigit():
+        if line_end < 0:
             return
+        damaged = len(header) < 5 or not header[-1].isdigit()
+        if damaged or skipped and not _URI.match(header[0]):
+            skipped += line_end + 1 - at
+            at = line_end + 1
+            continue
         body = content[line_end + 1:line_end + 1 + int(header[-1])]
         if header[0].startswith(b"filedesc://"):
             fields = ARC_FIELDS.get(body[:1], fields)
         else:
-            yield _capture(header, body, f"{name}:{at}")
+            yield _capture(header, body, f"{name}:{at}") | {"skipped_bytes": skipped}
+            skipped = 0
         at = line_end + 1 + int(header[-1])
 
 
@@ -110,25 +124,29 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
             ("record_id", pa.string()), ("uri", pa.string()), ("ip", pa.string()),
             ("captured_at", pa.timestamp("us", "UTC")), ("content_type", pa.string()),
             ("http_head", pa.binary()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-            ("payload_digest", pa.string())]))
+            ("payload_digest", pa.string()), ("skipped_bytes", pa.int64())]))
 
     return _read_files(spark, folder).mapInArrow(run, _CAPTURES)
 
 
-def mark_revisits(captures: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
-    """Add ``refers_to`` and ``refers_to_at`` to captures whose payload a newer one has too.
+def mark_revisits(captures: DataFrame, least: int = LEAST_SHARED,
+                  order: Column | None = None) -> DataFrame:
+    """Tell captures whose payload a newer one has too to which one they refer.
 
-    Payloads of fewer than ``least`` bytes never refer to others.  Equal times
-    are decided by the record id.
+    Adds ``refers_to``, ``refers_to_uri`` and ``refers_to_at``.  Payloads of fewer
+    than ``least`` bytes never refer to others.  The newest is the last by
+    ``order``, usually the time of capture; ties are decided by the record id.
     """
+    order = F.col("captured_at") if order is None else order
     brief = captures.where(F.col("payload_bytes") >= least).select(
-        "record_id", "captured_at", "payload_digest")
+        "record_id", "uri", "captured_at", "payload_digest", order.alias("order"))
     shared = (brief.groupBy("payload_digest")
-              .agg(F.max(F.struct("captured_at", "record_id")).alias("newest"),
+              .agg(F.max(F.struct("order", "record_id", "uri", "captured_at")).alias("newest"),
                    F.count("*").alias("n")).where("n > 1"))
-    older = (brief.drop("captured_at").join(shared, "payload_digest")
+    older = (brief.select("record_id", "payload_digest").join(shared, "payload_digest")
              .where("record_id != newest.record_id")
              .select("record_id", F.col("newest.record_id").alias("refers_to"),
+                     F.col("newest.uri").alias("refers_to_uri"),
                      F.col("newest.captured_at").alias("refers_to_at")))
     return captures.join(older, "record_id", "left")
 
@@ -160,6 +178,7 @@ def write_warc(captures: DataFrame, folder: str, file_records: int = FILE_RECORD
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         line("Payload-Length", F.col("payload_bytes").cast("string")),
         line("WARC-Refers-To", F.col("refers_to")),
+        line("WARC-Refers-To-Target-URI", F.col("refers_to_uri")),
         line("WARC-Refers-To-Date", time("refers_to_at")),
         line("WARC-Profile", F.when(
             revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
@@ -193,6 +212,7 @@ def warc_records(content: bytes) -> Iterator[dict]:
                "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:")
                if revisit else hashlib.sha1(body).hexdigest(),
                "refers_to": fields.get("warc-refers-to"),
+               "refers_to_uri": fields.get("warc-refers-to-target-uri"),
                "refers_to_at": _warc_time(fields, "warc-refers-to-date")}
 
 
@@ -218,13 +238,14 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         return _in_batches(records(), pa.schema([
             ("record_type", pa.string()), ("record_id", pa.string()), ("uri", pa.string()),
             ("captured_at", time), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-            ("payload_digest", pa.string()), ("refers_to", pa.string()), ("refers_to_at", time)]))
+            ("payload_digest", pa.string()), ("refers_to", pa.string()),
+            ("refers_to_uri", pa.string()), ("refers_to_at", time)]))
 
     return _read_files(spark, folder).select("content").mapInArrow(run, _RECORDS)
 
 
 def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str,
-                least: int = LEAST_SHARED) -> DataFrame:
+                least: int = LEAST_SHARED, order: Column | None = None) -> DataFrame:
     """Convert a folder of ARC files to WARC files and return what was written, read back."""
-    write_warc(mark_revisits(read_arc(spark, arc_folder), least), warc_folder)
+    write_warc(mark_revisits(read_arc(spark, arc_folder), least, order), warc_folder)
     return read_warc(spark, warc_folder, payloads=False)

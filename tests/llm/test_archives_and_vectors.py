@@ -20,6 +20,18 @@ def arc_file(version: int, records: list[tuple[str, str, bytes]]) -> bytes:
     return out
 
 
+def test_reading_goes_on_behind_damaged_headers():
+    records = [(f"http://a/{i}", "20010101000000", b"line one\nline 2\n" * 3) for i in range(4)]
+    whole = arc_file(1, records)
+    assert [r["skipped_bytes"] for r in arc_captures(whole, "x")] == [0] * 4
+    # Made-up damage: a header without its length, and one with a wrong length.
+    for damage in (b"http://a/1 192.0.2.1 \x00\x00", b"http://a/1 192.0.2.1 20010101000000 text/html 7"):
+        line = next(l for l in whole.split(b"\n") if l.startswith(b"http://a/1 "))
+        found = list(arc_captures(whole.replace(line, damage), "x"))
+        assert {"http://a/0", "http://a/2", "http://a/3"} <= {r["uri"] for r in found}
+        assert found[-2]["skipped_bytes"] > 0 and found[-1]["skipped_bytes"] == 0
+
+
 def test_arc_becomes_warc_with_revisits(spark, tmp_path):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
     page, small = "é\r\n\r\nWARC/1.0\r\n".encode() * 100, b"short"

@@ -82,6 +82,29 @@ def test_shingle_groups_keep_repeated_rows_and_empty_tables(spark):
     assert shingle_groups(spark.createDataFrame([], DOC)).collect() == []
 
 
+def test_line_groups_match_brute_force(spark):
+    rng = random.Random(11)
+    lines = []
+    for _ in range(40):
+        base = "".join(rng.choices("abcde fg", k=rng.randint(60, 160)))
+        for changes in (0, 1, 1, 2, 3):
+            line = list(base)
+            for place in rng.sample(range(len(line)), changes):
+                line[place] = rng.choice("xyz")
+            lines.append("".join(line) + "!")
+    rng.shuffle(lines)
+    sets = [{line[i:i + 7] for i in range(len(line) - 6)} for line in lines]
+    links = [(i, j) for i, j in itertools.combinations(range(len(lines)), 2)
+             if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want = smallest_reachable(range(len(lines)), links)
+    found = {r.doc_id: r.repeated for r in repeated_lines(
+        spark.createDataFrame(list(enumerate(lines)), DOC)).collect()}
+    repeated = {i for i in want if want[i] != i}
+    caught = {i for i, places in found.items() if places}
+    assert len(repeated) > 50 and caught <= repeated
+    assert len(caught) >= 0.95 * len(repeated)
+
+
 def test_near_copies_of_a_line_are_found(spark):
     rng = random.Random(11)
     letters = "abcdefghijklmnopqrstuvwxyz "
