@@ -30,10 +30,17 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: that with the smallest id."""
-    groups = shingle_groups(docs, size=5, percent=80)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of similar ones: that with the smallest id.
+
+    Rows are told apart by number, so repeated ids and missing ones do no harm.
+    """
+    rows = cut_lineage(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = shingle_groups(rows.select(F.col("row_number").alias("doc_id"), "text"), size=5, percent=80)
+    own = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(
+        rows.select("row_number", "doc_id"), "row_number")
+    kept = own.groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
