@@ -43,6 +43,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reduce(_follow, rounds).select("node", F.col("root").alias("component"))
 
 
+def with_component(rows: DataFrame, known: DataFrame, node: str = "node") -> DataFrame:
+    """Add ``component``, that of the column ``node``; a node without links is its own."""
+    named = known.select(F.col("node").alias(node), "component")
+    return rows.join(named, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def joined_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of a table of components and further ``links``, as ``connected_components`` gives them."""
+    a, b = links.columns[:2]
+    ends = with_component(links.select(a, b), known, a).withColumnRenamed("component", "low")
+    joined = connected_components(with_component(ends, known, b).select("low", "component"))
+    return _follow(known.select("node", F.col("component").alias("root")),
+                   joined.select("node", F.col("component").alias("root"))).select(
+        "node", F.col("root").alias("component"))
+
+
 def _compress(hooks: DataFrame) -> DataFrame:
     """Point every node at the root of its chain of hooks."""
     while True:

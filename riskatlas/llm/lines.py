@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskatlas.llm.components import connected_components
+from riskatlas.llm.bucket_search import possible_links_between
+from riskatlas.llm.components import connected_components, joined_components, with_component
 from riskatlas.llm.frames import safe_names
-from riskatlas.llm.set_links import central_nodes, pair_nodes, shared_buckets, wanted_rows
+from riskatlas.llm.set_links import (central_nodes, differing_bits, pair_nodes, parity_bits,
+                                     shared_buckets, wanted_rows)
 from riskatlas.llm.text_arrays import column_bytes, mix, text_groups
 from riskatlas.sources.workspace import cut_lineage
 
@@ -99,104 +101,52 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
 
 
-def _needed(differs: int, size: int, center_size: int, linked: bool, percent: int) -> int:
-    """How many of the items in which a set differs from a centre a similar set must share.
-
-    Sets of sizes m and n that differ from the centre in d and e items, c of them
-    shared, are similar if (d + e - 2c) * (100 + percent) <= (m + n) * (100 - percent).
-    The other set has at least c such items, and at most so many more items than
-    the centre; next to a linked set, the other one isn't linked itself.
-    """
-    keep, lose = 100 + percent, 100 - percent
-    least = -((center_size + size) * lose - differs * keep) // (keep + lose)
-    if linked:
-        least = max(least, -(-(differs * keep + (center_size - size) * lose) // (2 * keep)))
-    return max(least, 1)
-
-
-def _compare(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Compare ``center`` and ``node``: their set sizes, in how many shingles they differ, the verdict.
-
-    ``differ`` lists these shingles, those that the centre lacks first, since
-    they are rarer.  It ends where what follows can't be enough for another
-    similar set; pairs that are not ``several`` list none.
-    """
-    names = ["center", "node", "size", "center_size", "differs", "differ", "linked"]
+def _with_digests(lines: DataFrame) -> DataFrame:
+    """Add the number of each line's shingles and their digest (``parity_bits``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, center = (column_bytes(batch.column(c)) for c in ("line", "center_line"))
-            for low, high in text_groups(own[1] + center[1]):
-                sides = []
-                for data, offsets in (own, center):
-                    hashes, bounds = character_shingles(data[offsets[low]:offsets[high]],
-                                                        offsets[low:high + 1] - offsets[low])
-                    sides.append([np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])])
-                differ = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sides)]
-                count = np.array([len(d) for d in differ])
-                size, center_size = (np.array([len(s) for s in side]) for side in sides)
-                linked = count * (100 + percent) <= (size + center_size) * (100 - percent)
-                several = batch.column("several").slice(low, high - low).to_pylist()
-                for i, items in enumerate(differ):
-                    if not several[i] or not len(items):
-                        differ[i] = items[:0]
-                        continue
-                    known = sides[1][i]
-                    common = known[np.minimum(np.searchsorted(known, items), len(known) - 1)] == items
-                    needed = _needed(*(int(n[i]) for n in (count, size, center_size)), linked[i], percent)
-                    differ[i] = np.concatenate([items[~common], items[common]])[:max(len(items) - needed + 1, 0)]
-                ends = np.concatenate([[0], np.cumsum([len(d) for d in differ])]).astype(np.int32)
+            data, offsets = column_bytes(batch.column("line"))
+            for low, high in text_groups(offsets):
+                sets = _shingle_sets(data, offsets, low, high)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(low, high - low) for c in ("center", "node")]
-                    + [pa.array(size), pa.array(center_size), pa.array(count),
-                       pa.ListArray.from_arrays(ends, np.concatenate(differ).view(np.int64)),
-                       pa.array(linked)], names=names)
+                    [batch.column(c).slice(low, high - low) for c in ("node", "line")]
+                    + [pa.array([len(s) for s in sets], pa.int64()),
+                       pa.array([parity_bits(s) for s in sets], pa.binary())],
+                    names=["node", "line", "size", "bits"])
 
-    center = lines.select(F.col("node").alias("center"), F.col("line").alias("center_line"))
-    return pairs.join(lines, "node").join(center, "center").select(
-        "center", "node", "several", "line", "center_line").mapInArrow(
-        run, "center long, node long, size long, center_size long, differs long,"
-             " differ array<long>, linked boolean")
+    return lines.select("node", "line").mapInArrow(run, "node long, line string, size long, bits binary")
 
 
-def _open_pairs(compared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components whose differences to one centre may agree enough.
+def _shingle_sets(data: np.ndarray, offsets: np.ndarray, low: int, high: int) -> list[np.ndarray]:
+    hashes, bounds = character_shingles(data[offsets[low]:offsets[high]],
+                                        offsets[low:high + 1] - offsets[low])
+    return [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
 
-    At least one of the two is a stray, outside the centre's component.  Both list
-    the first item that they share, and what follows it must suffice in both.
-    Items that no stray lists, or only one set, are left out.
-    """
-    group = known.select("node", F.col("component").alias("group"))
-    center_group = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
-    told = (compared.join(group, "node", "left").join(center_group, "center", "left")
-            .withColumn("group", F.coalesce("group", "node"))
-            .withColumn("stray", F.col("group") != F.coalesce("leading", "center")))
-    facts = told.select("center", "node", "size", "center_size", "group", "stray", "differs")
-    unsettled = (told.groupBy("center").agg(F.max("stray").alias("open"), F.min("group").alias("low"),
-                                            F.max("group").alias("high"))
-                 .where("open and low < high").select("center"))
-    # The count reads all columns, so that it and the join share one shuffle of the items.
-    items = (told.select("center", "node", "stray", "differs", F.posexplode("differ").alias("at", "item"))
-             .join(unsettled, "center")
-             .select("center", "item", "node", "stray", (F.col("differs") - F.col("at")).cast("int").alias("after"))
-             .repartition("center", "item"))
-    counts = (items.groupBy("center", "item")
-              .agg(F.count("node").alias("n"), F.max("stray").alias("any"), F.max("after").alias("most"))
-              .where("n > 1 and any and most > 0").select("center", "item"))
-    shared = cut_lineage(items.join(counts, ["center", "item"]))
-    placed = shared.drop("stray").join(facts, ["center", "node"])
-    keep, lose = 100 + percent, 100 - percent
-    listed = placed.where((2 * F.col("after") - F.col("differs")) * keep
-                          >= (F.col("center_size") - F.col("size")) * lose)
-    strays = placed.where("stray").select(
-        "center", "item", *(F.col(c).alias(f"stray_{c}")
-                            for c in ("node", "group", "size", "differs", "after")))
-    common = F.least("after", "stray_after")
-    enough = ((2 * common - F.col("differs") - F.col("stray_differs")) * keep
-              + (F.col("size") + F.col("stray_size")) * lose >= 0)
-    return (listed.join(strays, ["center", "item"]).where("group != stray_group").where(enough)
-            .select(F.least("node", "stray_node").alias("center"),
-                    F.greatest("node", "stray_node").alias("node")).distinct())
+
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``node``, ``other``) whose lines share at least ``percent`` of their shingles' union."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([differing_bits(a, b) for a, b in zip(
+                batch.column("bits").to_pylist(), batch.column("other_bits").to_pylist())], np.int64)
+            total = batch.column("total").to_numpy()
+            batch = batch.filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
+            sides = [column_bytes(batch.column(c)) for c in ("line", "other_line")]
+            for low, high in text_groups(sides[0][1] + sides[1][1]):
+                pairs = zip(*(_shingle_sets(*side, low, high) for side in sides))
+                both = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]
+                linked = [100 * shared >= percent * (total - shared) for shared, total in both]
+                yield (batch.select(["node", "other"]).slice(low, high - low)
+                       .filter(pa.array(linked, pa.bool_())))
+
+    other = texts.select(F.col("node").alias("other"), F.col("line").alias("other_line"),
+                         F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    return (pairs.join(texts, "node").join(other, "other")
+            .select("node", "other", "line", "other_line", "bits", "other_bits",
+                    (F.col("size") + F.col("other_size")).alias("total"))
+            .mapInArrow(run, "node long, other long"))
 
 
 @contextmanager
@@ -214,9 +164,11 @@ def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Components (``node``, ``component``) of similar lines among ``node``, ``line`` rows.
 
-    Each bucket is answered from one of its lines.  What that leaves open is
-    derived from the differences to that line: two lines can only be similar to
-    each other, and not to it, if they differ from it in much the same shingles.
+    Each bucket's lines are first compared with one of them, which groups most
+    copies.  Lines of a bucket that are still in different components are then
+    compared by digests of their shingles, and exactly where these allow a link:
+    first each line with the closest one of every other component, then the
+    rest of the pairs whose components these links have not joined.
     """
     with _freed_shuffles(lines.sparkSession):
         return _similar_lines(lines, percent)
@@ -224,18 +176,23 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
 
 def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0)))
-    members = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
-                          .where("node != center").select("center", "node").distinct())
-    texts = cut_lineage(wanted_rows(lines.select("node", "line"), pair_nodes(members), "node")
-                        .groupBy("node").agg(F.first("line").alias("line")))
-    several = members.groupBy("center").agg((F.count("*") > 1).alias("several"))
-    compared = cut_lineage(_compare(members.join(several, "center"), texts, percent))
-    links = compared.where("linked").select("center", "node")
-    known = connected_components(links)
-    open_pairs = _open_pairs(compared, known, percent).withColumn("several", F.lit(False))
-    more = cut_lineage(_compare(open_pairs, texts, percent)
-                       .where("linked").select("center", "node"))
-    return known if more.isEmpty() else connected_components(links.unionByName(more))
+    led = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
+                      .where("node != center").select("node", F.col("center").alias("other")).distinct())
+    texts = cut_lineage(_with_digests(
+        wanted_rows(lines.select("node", "line"), pair_nodes(led), "node")
+        .groupBy("node").agg(F.first("line").alias("line"))))
+    known = connected_components(_links(led, texts, percent))
+    entries = with_component(shared.select("bucket", "node"), known)
+    open_pairs = cut_lineage(possible_links_between(
+        entries, texts.select("node", "size", "bits"), percent).distinct())
+    closest = (open_pairs.groupBy("node", "other_component")
+               .agg(F.min(F.struct("differ", "other"))["other"].alias("other")).select("node", "other"))
+    known = joined_components(known, _links(closest, texts, percent))
+    rest = (with_component(open_pairs.select("node", "other"), known)
+            .withColumnRenamed("component", "own"))
+    rest = (with_component(rest, known, "other").where("own != component")
+            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
+    return joined_components(known, _links(rest, texts, percent))
 
 
 def _line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
