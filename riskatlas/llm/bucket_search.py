@@ -43,7 +43,13 @@ def _near(probe: np.ndarray, others: dict[int, tuple[np.ndarray, np.ndarray]]) -
         yield rows, np.bitwise_count(digests ^ own).sum(axis=1, dtype=np.int64)
 
 
-def _search_block(sets: pa.StructArray, percent: int) -> list[np.ndarray]:
+def _closest(groups: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """For each group, the place of its smallest distance."""
+    order = np.lexsort((differ, groups))
+    return order[np.unique(groups[order], return_index=True)[1]]
+
+
+def _search_block(sets: pa.StructArray, percent: int, closest_only: bool) -> list[np.ndarray]:
     """Pairs of a block (``node``, ``other``, the component of ``other``, distance) that may link."""
     nodes, groups, sizes, probes = (sets.field(c).to_numpy(zero_copy_only=False)
                                     for c in ("node", "component", "size", "probe"))
@@ -58,20 +64,24 @@ def _search_block(sets: pa.StructArray, percent: int) -> list[np.ndarray]:
         for rows, differ in _near(digests[row], others):
             close = ((differ * (100 + percent) <= (sizes[rows] + sizes[row]) * (100 - percent))
                      & (groups[rows] != groups[row]))
-            rows = rows[close]
-            found.append(np.stack([np.full(len(rows), nodes[row]), nodes[rows], groups[rows], differ[close]]))
+            rows, differ = rows[close], differ[close]
+            if closest_only:
+                best = _closest(groups[rows], differ)
+                rows, differ = rows[best], differ[best]
+            found.append(np.stack([np.full(len(rows), nodes[row]), nodes[rows], groups[rows], differ]))
     return list(np.concatenate(found, axis=1))
 
 
-def possible_links_between(entries: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
+def possible_links_between(entries: DataFrame, digests: DataFrame, percent: int,
+                           closest_only: bool) -> DataFrame:
     """Pairs of nodes of one bucket, but of different components, whose digests allow a link.
 
     ``entries`` has ``bucket``, ``node`` and ``component``; ``digests`` has ``node``,
     ``size`` and ``bits`` (``parity_bits``).  At least one node of such a pair lies
     outside the component of the bucket's first node, so only those nodes are
-    compared with all others.  Returns ``node``, ``other``, ``other_component``
-    and ``differ``, a lower bound of the items in which the two sets differ.
-    A pair may come from several buckets and from both of its sides.
+    compared with all others.  With ``closest_only``, each of them is paired
+    with just the closest node of every other component.  Returns the distinct
+    pairs, ``node`` and ``other``.
     """
     facts = (entries.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
              .groupBy("bucket").agg(F.sum("n").alias("n"), F.min(F.struct("node", "component", "n")).alias("lead"))
@@ -99,8 +109,14 @@ def possible_links_between(entries: DataFrame, digests: DataFrame, percent: int)
         for batch in batches:
             lists = batch.column("sets")
             for i in range(len(lists)):
-                found = _search_block(lists[i].values, percent)
+                found = _search_block(lists[i].values, percent, closest_only)
                 if len(found[0]):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=names)
 
-    return blocks.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    pairs = blocks.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    if closest_only:
+        return (pairs.groupBy("node", "other_component")
+                .agg(F.min(F.struct("differ", "other"))["other"].alias("other"))
+                .select("node", "other"))
+    return pairs.select(F.least("node", "other").alias("node"),
+                        F.greatest("node", "other").alias("other")).distinct()

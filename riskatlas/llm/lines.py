@@ -167,8 +167,8 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     Each bucket's lines are first compared with one of them, which groups most
     copies.  Lines of a bucket that are still in different components are then
     compared by digests of their shingles, and exactly where these allow a link:
-    first each line with the closest one of every other component, then the
-    rest of the pairs whose components these links have not joined.
+    first each line with the closest one of every other component, then all
+    pairs whose components these links have not joined.
     """
     with _freed_shuffles(lines.sparkSession):
         return _similar_lines(lines, percent)
@@ -182,17 +182,12 @@ def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
         wanted_rows(lines.select("node", "line"), pair_nodes(led), "node")
         .groupBy("node").agg(F.first("line").alias("line"))))
     known = connected_components(_links(led, texts, percent))
-    entries = with_component(shared.select("bucket", "node"), known)
-    open_pairs = cut_lineage(possible_links_between(
-        entries, texts.select("node", "size", "bits"), percent).distinct())
-    closest = (open_pairs.groupBy("node", "other_component")
-               .agg(F.min(F.struct("differ", "other"))["other"].alias("other")).select("node", "other"))
-    known = joined_components(known, _links(closest, texts, percent))
-    rest = (with_component(open_pairs.select("node", "other"), known)
-            .withColumnRenamed("component", "own"))
-    rest = (with_component(rest, known, "other").where("own != component")
-            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
-    return joined_components(known, _links(rest, texts, percent))
+    entries, digests = shared.select("bucket", "node"), texts.select("node", "size", "bits")
+    for closest_only in (True, False):
+        open_pairs = cut_lineage(possible_links_between(
+            with_component(entries, known), digests, percent, closest_only))
+        known = joined_components(known, _links(open_pairs, texts, percent))
+    return known
 
 
 def _line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -202,33 +197,43 @@ def _line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             .where(r"line rlike '\\S'").withColumn("node", F.xxhash64("line")))
 
 
+def _marked_lines(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
+    """Per ``row``, the places of its lines, their components, and the places of repeated lines.
+
+    Firsts are looked up by document, never by component, which may hold a third of all lines.
+    """
+    lines = _line_rows(docs, doc_id, text)
+    grouped = cut_lineage(with_component(lines.select("row", "doc_id", "line_no", "node"),
+                                         similar_lines(lines, percent)).drop("node"))
+    firsts = (grouped.groupBy("component").agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"))
+              .groupBy("first.row").agg(F.collect_list("first.line_no").alias("firsts")))
+    places = grouped.groupBy("row").agg(F.sort_array(F.collect_set(
+        F.struct("line_no", "component"))).alias("places"))
+    return places.join(firsts, "row", "left").select(
+        "row", F.col("places.line_no").alias("lines"), F.col("places.component").alias("components"),
+        F.array_except("places.line_no", F.coalesce("firsts", F.array().cast("array<int>"))).alias("repeated"))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    percent: int = 80) -> DataFrame:
-    """The lines of each document that repeat an earlier one.
+    """The lines of each document that repeat an earlier one, and the group of each line.
 
     Lines whose shingle sets share at least ``percent`` of their union, and
     lines linked through such lines, form a group; all but its first line, by
-    ``doc_id`` and place in the text, are repeated.  Returns ``row``,
-    ``doc_id``, ``n_lines`` (lines with more than white space) and ``repeated``
-    (their places, from 0, in order).  ``row`` is ``xxhash64(doc_id, text)``,
-    so equal rows count as one document.  Documents without lines have no row.
+    ``doc_id`` and place in the text, are repeated.  Returns a row per row of
+    ``docs``: ``doc_id``, ``n_lines`` (lines with more than white space),
+    ``repeated`` (their places, from 0, in order), and ``lines`` and
+    ``components``, the place and the group of each line.  Equal rows count as
+    one document.  Null, empty and blank texts have no lines.
     """
-    lines = _line_rows(docs, doc_id, text)
-    groups = similar_lines(lines, percent)
-    places = cut_lineage(lines.select("row", "doc_id", "line_no", "node"))
-    grouped = places.join(groups, "node", "left").select(
-        "row", "doc_id", "line_no", F.coalesce("component", "node").alias("component"))
-    several = (grouped.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
-               .select("component"))
-    again = cut_lineage(grouped.join(several, "component"))
-    first = again.groupBy("component").agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"))
-    repeated = (again.join(first, "component")
-                .where("not (row = first.row and line_no = first.line_no)")
-                .groupBy("row").agg(F.sort_array(F.collect_set("line_no")).alias("repeated")))
-    counts = (places.groupBy("row", "doc_id")
-              .agg(F.countDistinct("line_no").alias("n_lines")))
-    return (counts.join(repeated, "row", "left")
-            .withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>"))))
+    marks = _marked_lines(docs, doc_id, text, percent)
+    none = F.array()
+    return (docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"))
+            .join(marks, "row", "left").select(
+                "doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+                F.coalesce("repeated", none.cast("array<int>")).alias("repeated"),
+                F.coalesce("lines", none.cast("array<int>")).alias("lines"),
+                F.coalesce("components", none.cast("array<long>")).alias("components")))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -238,11 +243,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs``.  Null, empty and blank texts stay as they are.
     """
     safe = docs.toDF(*safe_names(docs, "doc_id", "text"))
-    marks = repeated_lines(safe, percent=percent).where("size(repeated) > 0")
+    marks = _marked_lines(safe, "doc_id", "text", percent).where("size(repeated) > 0")
     marked = (safe.withColumn("row", F.xxhash64("doc_id", "text"))
-              .join(marks.drop("doc_id"), "row", "left"))
+              .join(marks, "row", "left"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(
         F.col("repeated"), i)), "\n")
-    return (marked.where("repeated is null or size(repeated) < n_lines")
+    return (marked.where("repeated is null or size(repeated) < size(lines)")
             .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept))
             .select(*safe.columns).toDF(*docs.columns))

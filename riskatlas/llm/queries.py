@@ -38,8 +38,8 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line, exactly or nearly."""
-    return repeated_lines(_documents(spark, sf_dir)).drop("row")
+    """Lines of each document that repeat an earlier line, exactly or nearly, and each line's group."""
+    return repeated_lines(_documents(spark, sf_dir))
 
 
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskatlas.llm import bucket_search
 from riskatlas.llm.components import connected_components
 from riskatlas.llm.decontaminate import clean_documents, hit_words, mark_items
 from riskatlas.llm.lines import drop_repeated_lines, repeated_lines
+from riskatlas.llm.set_links import parity_bits
 from riskatlas.llm.shingle_join import shingle_groups
 
 DOC = "doc_id long, text string"
@@ -105,6 +108,26 @@ def test_line_groups_match_brute_force(spark):
     assert len(caught) >= 0.95 * len(repeated)
 
 
+def test_bucket_search_finds_all_links_between_components(spark, monkeypatch):
+    """Sets of one bucket in several blocks, some of them grouped already."""
+    monkeypatch.setattr(bucket_search, "BLOCK_SETS", 7)
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 2**63, 900, dtype=np.uint64)
+    sets = [np.unique(base[rng.random(900) < share]) for share in (0.95, 0.9, 0.8, 0.6) for _ in range(10)]
+    group = [i % 3 if i < 10 else i for i in range(len(sets))]
+    entries = spark.createDataFrame([(b, i, group[i]) for b in (1, 2) for i in range(len(sets))],
+                                    "bucket long, node long, component long")
+    digests = spark.createDataFrame([(i, len(s), parity_bits(s)) for i, s in enumerate(sets)],
+                                    "node long, size long, bits binary")
+    links = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if group[i] != group[j]
+             and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    every = {tuple(r) for r in bucket_search.possible_links_between(entries, digests, 80, False).collect()}
+    closest = bucket_search.possible_links_between(entries, digests, 80, True).collect()
+    assert len(links) > 50 and links <= every
+    assert {(min(r), max(r)) for r in closest} <= every
+    assert len({(r.node, group[r.other]) for r in closest}) == len(closest)
+
+
 def test_near_copies_of_a_line_are_found(spark):
     rng = random.Random(11)
     letters = "abcdefghijklmnopqrstuvwxyz "
@@ -114,7 +137,7 @@ def test_near_copies_of_a_line_are_found(spark):
             (4, None), (5, ""), (6, " \n ")]
     got = {r.doc_id: (r.n_lines, r.repeated)
            for r in repeated_lines(spark.createDataFrame(rows, DOC)).collect()}
-    assert got == {1: (60, []), 2: (60, list(range(60))), 3: (2, [0])}
+    assert got == {1: (60, []), 2: (60, list(range(60))), 3: (2, [0]), 4: (0, []), 5: (0, []), 6: (0, [])}
 
 
 def test_dropping_lines_keeps_first_ones_and_other_columns(spark):
