@@ -1,11 +1,16 @@
-"""The report's panels over delivered tables, for all scopes at once."""
+"""The report's panels over delivered tables.
+
+A panel covers all scopes at once, or only the scope that ``region_id`` names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskatlas.operators import area_rankings, distribution, summaries
 from riskatlas.operators.enrich import enrich_areas
+from riskatlas.operators.scopes import NATION
 from riskatlas.sources import tables
 from riskatlas.sources.writers import write_table
 
@@ -22,34 +27,48 @@ def enriched_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(load_enriched(spark, base_dir), spark, "enriched_areas")
 
 
-def scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def _in_region(areas: DataFrame, region_id: int | None) -> DataFrame:
+    """The rows that a scope's panel needs; the filter reaches the scan."""
+    return areas if region_id in (None, NATION) else areas.where(F.col("region_id") == region_id)
+
+
+def _scope_rows(panel: DataFrame, region_id: int | None) -> DataFrame:
+    return panel if region_id is None else panel.where(F.col("scope_id") == region_id)
+
+
+def scope_kpis(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Mean prevalence overall and by sex, area count and areas per class, per scope."""
-    return summaries.kpis_by_scope(load_enriched(spark, base_dir))
+    return _scope_rows(
+        summaries.kpis_by_scope(_in_region(load_enriched(spark, base_dir), region_id)), region_id)
 
 
-def scope_kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def scope_kpi_labels(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """The headline indicators as report-card texts."""
-    return summaries.kpi_labels(scope_kpis(spark, base_dir))
+    return summaries.kpi_labels(scope_kpis(spark, base_dir, region_id))
 
 
-def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def region_summary(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Areas, children, expected cases, unweighted and weighted prevalence per scope."""
-    return summaries.region_summary(tables.area_estimates(spark, base_dir))
+    return _scope_rows(
+        summaries.region_summary(_in_region(tables.area_estimates(spark, base_dir), region_id)), region_id)
 
 
-def population_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+def population_by_class(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Children and expected working children in areas of each class, per scope."""
-    return summaries.population_by_class(tables.area_estimates(spark, base_dir))
+    return _scope_rows(
+        summaries.population_by_class(_in_region(tables.area_estimates(spark, base_dir), region_id)), region_id)
 
 
-def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def class_distribution(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Number and share of areas per class, per scope."""
-    return summaries.class_distribution(load_enriched(spark, base_dir))
+    return _scope_rows(
+        summaries.class_distribution(_in_region(load_enriched(spark, base_dir), region_id)), region_id)
 
 
-def gap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def gap_summary(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Boys-minus-girls gap counts and statistics per scope."""
-    return summaries.gap_summary(load_enriched(spark, base_dir))
+    return _scope_rows(
+        summaries.gap_summary(_in_region(load_enriched(spark, base_dir), region_id)), region_id)
 
 
 def class_legend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,24 +82,28 @@ def region_options(spark: SparkSession, base_dir: str) -> DataFrame:
                                     tables.region_features(spark, base_dir))
 
 
-def top_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_areas(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """The 20 highest-prevalence areas per scope and measure."""
-    return area_rankings.top_areas(load_enriched(spark, base_dir), 20)
+    return _scope_rows(
+        area_rankings.top_areas(_in_region(load_enriched(spark, base_dir), region_id), 20), region_id)
 
 
-def top_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_gaps(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """The 15 areas per scope with the largest boys-minus-girls gap."""
-    return area_rankings.top_gaps(load_enriched(spark, base_dir), 15)
+    return _scope_rows(
+        area_rankings.top_gaps(_in_region(load_enriched(spark, base_dir), region_id), 15), region_id)
 
 
-def rank_all_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+def rank_all_areas(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Full ranking of every area per scope and measure."""
-    return area_rankings.rank_all_areas(load_enriched(spark, base_dir))
+    return _scope_rows(
+        area_rankings.rank_all_areas(_in_region(load_enriched(spark, base_dir), region_id)), region_id)
 
 
-def sex_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def sex_distribution(spark: SparkSession, base_dir: str, region_id: int | None = None) -> DataFrame:
     """Box statistics of area prevalence for boys and girls, per scope."""
-    return distribution.sex_distribution(load_enriched(spark, base_dir))
+    return _scope_rows(
+        distribution.sex_distribution(_in_region(load_enriched(spark, base_dir), region_id)), region_id)
 
 
 # --------------------------------------------------------------------------

@@ -79,6 +79,8 @@ def refresh_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         "rank_all_areas": save("rank_all_areas", area_rankings.rank_all_areas(areas)),
         "sex_distribution": save("sex_distribution", distribution.sex_distribution(areas)),
         "map_center": save("map_center", geo.map_centers(cents)),
+        "choropleth_layer": save("choropleth_layer", geo.choropleth_layer(areas, bounds)),
+        "bubble_layer": save("bubble_layer", geo.bubble_layer(areas, bounds)),
         "profile_card": save("profile_card", profile.profile_card(
             tables.population_profile(spark, base_dir))),
         "built_area_estimates": save("built_area_estimates", built_estimates(clean)),

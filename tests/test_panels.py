@@ -31,3 +31,21 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+REGIONAL = [panels.scope_kpis, panels.scope_kpi_labels, panels.region_summary, panels.population_by_class,
+            panels.class_distribution, panels.gap_summary, panels.top_areas, panels.top_gaps,
+            panels.rank_all_areas, panels.sex_distribution]
+
+
+@pytest.mark.parametrize("job", REGIONAL, ids=[job.__name__ for job in REGIONAL])
+def test_one_region_equals_its_rows_of_the_full_run(spark, odd, job):
+    full = job(spark, odd).toPandas()
+    region = int(full.loc[full.scope_id > 0, "scope_id"].min())
+    for scope in (0, region):
+        assert_same_rows(job(spark, odd, scope), full[full.scope_id == scope])
+
+
+def test_region_filter_reaches_the_scan(spark, sf001):
+    plan = panels.scope_kpis(spark, sf001, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(region_id,3)" in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from riskatlas.plans import children, panels, publish
+from riskatlas.plans import children, maps, panels, publish
 from tests.compare import assert_same_rows, duck
 
 
@@ -38,7 +38,9 @@ def test_refresh_writes_every_table(spark, odd, tmp_path):
     assert counts["built_area_estimates"] == len(duck(odd, children.BUILD_AREA_ESTIMATES_SQL))
     assert_same_rows(spark.read.parquet(f"{out}/sex_distribution"),
                      duck(odd, panels.SEX_DISTRIBUTION_SQL))
-    assert len(counts) == 21
+    assert counts["choropleth_layer"] == maps.choropleth_layer(spark, odd).count()
+    assert counts["bubble_layer"] == maps.bubble_layer(spark, odd).count()
+    assert len(counts) == 23
 
 
 def test_delimited_reader_keeps_codes_and_checks_headers(spark, tmp_path):
