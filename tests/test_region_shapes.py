@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from riskatlas.functions.outline import _cells
 from riskatlas.operators.geo import load_boundaries
 from riskatlas.operators.hotspots import risk_hotspots
 from riskatlas.operators.region_shapes import region_boundaries
@@ -81,6 +82,20 @@ def test_random_shapes_cover_the_same_points(spark):
             assert covering(row.geometry or [], x, y) == min(covering(own, x, y), 1), (region, x, y)
 
 
+def test_shapes_on_top_of_each_other_cost_little():
+    rng = random.Random(4)
+    edges = []
+    for shape in range(4_000):
+        x, y = rng.uniform(0, 0.9), rng.uniform(0, 0.9)
+        ring = [(x + 0.1 * rng.uniform(0.6, 1) * math.cos(i), y + 0.1 * rng.uniform(0.6, 1) * math.sin(i))
+                for i in range(6)]
+        edges += [(shape, 0, (*min(p, q), *max(p, q))) for p, q in zip(ring, ring[1:] + ring[:1])]
+    shapes, rings, lines = (np.array(column) for column in zip(*edges))
+    looked_at = sum(len(own) for _, _, own, _ in _cells(shapes, rings, lines, -1.0, 2.0))
+    # Each shape meets a hundred others, but only those at the rim matter.
+    assert 0 < looked_at < len(edges)
+
+
 def plain_distance(p, a, b) -> float:
     way = (b[0] - a[0], b[1] - a[1])
     length = way[0] ** 2 + way[1] ** 2
