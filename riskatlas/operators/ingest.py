@@ -43,11 +43,12 @@ def failure_reason(code: Column, sex: Column, age: Column, score: Column) -> Col
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per record: its latest version, normalized, with ``reason``.
 
-    Ranking with ``row_number() = 1`` lets Spark drop all but one row per
-    record inside each task before the shuffle on record_id.
+    Rows are dealt by record first.  Otherwise Spark would also sort each part of
+    the input before the shuffle, in memory and for the few rows that this drops.
     """
     w = Window.partitionBy("record_id").orderBy(F.col("received_at").desc())
-    latest = rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    dealt = rows.repartition("record_id")
+    latest = dealt.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
     return with_reason(latest.drop("_pick"))
 
 

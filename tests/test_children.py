@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from riskatlas.operators.ingest import latest_versions
 from riskatlas.plans import children, quality
+from riskatlas.sources.schemas import CHILDREN
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -37,3 +41,14 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_records_are_sorted_only_after_they_are_dealt(spark):
+    row = (7, 1, "1", 1, "census", "M", 9, None, None, None, None, None, None, None, 0.5, None)
+    rows = spark.createDataFrame([(*row, datetime(2026, 1, 1), datetime(2026, 1, day)) for day in (3, 5, 4)],
+                                 CHILDREN)
+    latest = latest_versions(rows)
+    assert [r.received_at.day for r in latest.collect()] == [5]
+    # Below the exchange a task would sort its whole part of the input in memory.
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rsplit("Exchange hashpartitioning(record_id", 1)[1]
