@@ -24,6 +24,9 @@ from riskatlas.sources.table_log import TableLog
 from riskatlas.sources.workspace import cut_lineage
 
 STORED = (*CLEAN_COLUMNS, "reason")
+#: What a merge needs to know of a replaced version.  Every batch looks the store's
+#: records up, so each further column would be moved for the whole store.
+REPLACED = ("area_code", "region_id", "score", "recorded_at", "received_at", "reason")
 STORE_SCHEMA = T.StructType(CHILDREN.fields + [T.StructField("reason", T.StringType())])
 
 
@@ -81,12 +84,12 @@ class RecordStore:
     def changes(self, rows: DataFrame) -> DataFrame:
         """Records whose kept version the batch replaces: record_id, before, after.
 
-        ``before`` is null for a record the store has not seen.  A batch that
+        ``before`` has the ``REPLACED`` columns and is null for a record the store has not seen.  A batch that
         brings nothing newer (a replay, or copies) gives no rows.
         """
         after = self._incoming(rows).select("record_id", F.struct(*STORED).alias("after"))
         stored = self.log.read(STORE_SCHEMA).join(after.select("record_id"), "record_id", "left_semi")
-        before = self._pick(stored).select("record_id", F.struct(*STORED).alias("before"))
+        before = self._pick(stored).select("record_id", F.struct(*REPLACED).alias("before"))
         replaces = F.col("before").isNull() | self._wins(F.col("after.received_at"),
                                                          F.col("before.received_at"))
         return (after.join(before, "record_id", "left").where(replaces)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskatlas.plans import children, incremental
 from riskatlas.sources import tables
 from riskatlas.sources.record_store import RecordStore
+from riskatlas.sources.schemas import CHILDREN
 from tests.compare import rows_of_spark
 
 
@@ -87,3 +90,16 @@ def test_incremental_estimates_equal_full_build(spark, request, folder, tmp_path
         got = incremental.incremental_area_estimates(spark, base, cut,
                                                      work_dir=str(tmp_path / f"w{i}"))
         _same_estimates(rows_of_spark(got), full)
+
+
+def test_a_merge_looks_up_few_columns_of_the_store(spark, tmp_path):
+    row = (7, 1, "1", 1, "census", "M", 9, None, None, None, None, None, None, None, 0.5, None)
+    first, second = (spark.createDataFrame([(*row, datetime(2026, 1, 1), datetime(2026, 1, day))], CHILDREN)
+                     for day in (3, 5))
+    store = RecordStore(spark, str(tmp_path / "records"))
+    store.load(first)
+    change = store.changes(second).first()
+    assert change.before.asDict() == {
+        "area_code": "00000001", "region_id": 1, "score": 0.5, "recorded_at": datetime(2026, 1, 1),
+        "received_at": datetime(2026, 1, 3), "reason": None}
+    assert change.after.household_id == 1 and change.after.received_at == datetime(2026, 1, 5)
