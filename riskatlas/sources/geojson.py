@@ -1,7 +1,8 @@
 """GeoJSON features: read feature files, and write map layers as feature collections.
 
-A FeatureCollection is one document, so one task reads or writes it.  Large
-inputs can also come with one feature per line, which any number of tasks read.
+A FeatureCollection is one document, so one task writes it.  Documents whose
+features have lines of their own, such as those written here, are read by any
+number of tasks, others by one task each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 from riskatlas.functions.geometry import with_geometry
 
 
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+
+
 def feature_schema(properties: T.StructType) -> T.StructType:
     """Schema of one feature; coordinates are kept as JSON text and parsed by type."""
     return T.StructType([
@@ -41,11 +45,7 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType,
     feature = feature_schema(properties)
     keys = [f.name for f in partition_fields]
     if collection:
-        doc = T.StructType([T.StructField("type", T.StringType()),
-                            T.StructField("features", T.ArrayType(feature))])
-        doc = T.StructType(doc.fields + list(partition_fields))
-        raw = spark.read.schema(doc).option("multiLine", True).json(path).select(
-            *keys, F.inline("features"))
+        raw = _collected_features(spark, path, feature, partition_fields)
     else:
         raw = spark.read.schema(T.StructType(feature.fields + list(partition_fields))).json(path)
     flat = raw.select(*keys, F.col("id").alias("feature_id"), "properties.*",
@@ -54,6 +54,23 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType,
     return with_geometry(flat, "_type", "_coords").drop("_type", "_coords")
 
 
+def _collected_features(spark: SparkSession, path: str, feature: T.StructType,
+                        partition_fields: tuple[T.StructField, ...]) -> DataFrame:
+    """The features of FeatureCollection documents, line by line if all documents allow it."""
+    keys = [f.name for f in partition_fields]
+    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType()),
+                                            *partition_fields])).text(path)
+    line = F.col("value")
+    whole = ((line.startswith('{"type":"Feature",') | line.startswith(',{"type":"Feature",'))
+             & line.endswith("}"))
+    if lines.where(~whole & ~line.isin(_OPENING, _CLOSING)).isEmpty():
+        listed = F.concat(F.lit("["), F.ltrim(line, F.lit(",")), F.lit("]"))
+        return lines.where(whole).select(*keys, F.inline(F.from_json(listed, T.ArrayType(feature))))
+    doc = T.StructType([T.StructField("type", T.StringType()),
+                        T.StructField("features", T.ArrayType(feature)), *partition_fields])
+    return spark.read.schema(doc).option("multiLine", True).json(path).select(*keys, F.inline("features"))
+
+
 def feature_json(feature_id, properties, geometry):
     """A GeoJSON Feature as JSON text (a shape is written as a MultiPolygon, nulls stay)."""
     shape = F.struct(F.lit("MultiPolygon").alias("type"), geometry.alias("coordinates"))
@@ -83,13 +100,13 @@ def write_collections(features: DataFrame, path: str, order: str, key: str | Non
                     lines.append((name, "," + feature))
                     continue
                 if current is not None:
-                    lines.append((current, "]}"))
-                lines += [(name, '{"type":"FeatureCollection","features":['), (name, feature)]
+                    lines.append((current, _CLOSING))
+                lines += [(name, _OPENING), (name, feature)]
                 current = name
             yield _lines(lines, place)
             place += len(lines)
         if current is not None:
-            yield _lines([(current, "]}")], place)
+            yield _lines([(current, _CLOSING)], place)
 
     texts = (rows.mapInArrow(run, "key string, place long, value string")
              .withColumn("key", F.col("key").cast(features.schema[key].dataType if key else "string"))

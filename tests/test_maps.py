@@ -8,11 +8,14 @@ import unicodedata
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskatlas.functions.geometry import with_centroid, with_geometry, \
+from riskatlas.functions.geometry import MULTIPOLYGON, with_centroid, with_geometry, \
     with_geometry_problem, with_net_area
 from riskatlas.functions.text import name_key_value
 from riskatlas.plans import maps, panels
+from riskatlas.sources.geojson import feature_json, read_features, write_collections
 from tests.compare import duck
 
 SQUARE = [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]
@@ -162,6 +165,27 @@ def test_geojson_export_round_trip(spark, odd):
     assert back.select("scope_id").distinct().count() > 1
 
 
+def test_a_collection_is_read_in_parts_if_each_feature_has_a_line(spark, tmp_path):
+    names = T.StructType([T.StructField("name", T.StringType())])
+    shape = [[[[0.0, 0.0], [2.5, 0.0], [2.5, 2.0], [0.0, 0.0]]]]
+    rows = [(i, "a,\n]}" if i % 2 else '{"type":"Feature",', shape if i else None) for i in range(300)]
+    features = spark.createDataFrame(rows, f"id long, name string, geometry {MULTIPOLYGON}")
+    written = features.select("id", feature_json(F.col("id"), F.struct("name"), F.col("geometry")).alias("feature"))
+    write_collections(written, f"{tmp_path}/lines", order="id")
+    file, = (tmp_path / "lines").glob("part-*")
+    (tmp_path / "indented.json").write_text(json.dumps(json.loads(file.read_text("utf-8")), indent=1), "utf-8")
+    setting, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(setting, "8k")
+    try:
+        back = [read_features(spark, f"{tmp_path}/{name}", names, collection=True).withColumn(
+            "task", F.spark_partition_id()).collect() for name in ("lines", "indented.json")]
+    finally:
+        spark.conf.set(setting, before)
+    for found in back:
+        assert sorted((r.feature_id, r.name, r.geometry) for r in found) == rows
+    assert [len({r.task for r in found}) > 1 for found in back] == [True, False]
+
+
 def test_name_key_rules():
     # Made-up names for the test.
     nfd = unicodedata.normalize("NFD", "San José")
