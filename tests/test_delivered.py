@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from riskatlas.plans.delivered import load_delivery, read_delivery, write_delivery
 from riskatlas.sources import schemas
 
@@ -55,3 +57,19 @@ def test_start_up_table(spark, tmp_path):
     assert {(r.area_code, r.region_name, r.area_name, r.rate_male) for r in rows} == {
         ("00000101", "New", "", 0.5), ("00000007", "", "no shape", None)}
     assert {r.area_code: r.geometry is None for r in rows} == {"00000101": False, "00000007": True}
+
+
+def test_delivered_shapes_are_read_in_parts(spark, tmp_path):
+    inputs = delivery(spark)
+    many = inputs["area_features"].where("feature_id = 0").drop("feature_id").crossJoin(
+        spark.range(200).withColumnRenamed("id", "feature_id"))
+    write_delivery(inputs | {"area_features": many}, f"file:{tmp_path}/delivery")
+    setting, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(setting, "8k")
+    try:
+        found = read_delivery(spark, f"file:{tmp_path}/delivery")["area_features"].withColumn(
+            "task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.feature_id for r in found) == list(range(200))
+    assert len({r.task for r in found}) > 1
