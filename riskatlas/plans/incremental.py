@@ -56,15 +56,13 @@ def changed_areas(changes: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def update_estimates(stored: DataFrame, touched_clean: DataFrame,
-                     touched: DataFrame) -> DataFrame:
-    """Recompute the touched areas from their clean records and re-class where needed.
+def update_estimates(stored: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace the estimates of the touched areas and re-class where needed.
 
-    ``touched_clean`` holds the clean records of the ``touched`` areas.
+    ``fresh`` has the estimates built from the clean records of the ``touched`` areas.
     Untouched areas keep their row; their class changes only when the overall
     minimum or maximum rate moved.
     """
-    fresh = estimates.build_area_estimates(touched_clean)
     kept = stored.join(touched, "area_code", "left_anti")
     cols = [c for c in estimates.ESTIMATE_COLUMNS if c != "risk_class"]
     merged = cut_lineage(
@@ -95,5 +93,6 @@ def incremental_area_estimates(spark: SparkSession, base_dir: str,
     changes = store.merge(batch)
     stored = table.read(BUILT_AREA_ESTIMATES)
     touched = cut_lineage(changed_areas(changes))
-    table.add(update_estimates(stored, store.clean_in_areas(touched), touched), whole=True)
+    fresh = estimates.build_area_estimates(store.clean_in_areas(touched))
+    table.add(update_estimates(stored, fresh, touched), whole=True)
     return table.read(BUILT_AREA_ESTIMATES)

@@ -3,13 +3,14 @@
 The store keeps one version per record, valid or not, with the first
 failing check in ``reason``.  By default that is the latest version (the
 clean table plus its quarantine); ``keep="earliest"`` keeps the first
-version instead.  A batch adds only the versions that replace others, in files
-of its own; reading picks each record's kept version.  ``compact`` writes the
-picked versions as one table, so that reading needs no pick.
-
-A merge runs in two steps so that a replayed batch is harmless:
-``changes`` lists the records whose kept version the batch replaces, and
-``apply`` adds their new versions.  Adding them twice changes nothing.
+version instead.  A batch adds its versions in files of its own; reading picks
+each record's kept version.  ``compact`` writes the picked versions as one
+table, so that reading needs no pick.
+
+``append`` adds a batch as it comes, without a look at what is stored.  A merge
+adds only the versions that replace others, in two steps: ``changes`` lists the
+records whose kept version the batch replaces, and ``apply`` adds their new
+versions.  Adding versions twice changes nothing, so a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class RecordStore:
     def versions(self) -> DataFrame:
         """Every record's kept version with its ``reason`` (null when valid)."""
         rows = self.log.read(STORE_SCHEMA).select(*STORED)
-        return self._pick(rows) if len(self.log.folders()) > 1 else rows
+        return rows if self.log.is_whole() else self._pick(rows)
 
     def clean(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
@@ -81,15 +82,31 @@ class RecordStore:
         """Store each record's kept version alone, so that reading is cheap again."""
         self.log.add(self.versions(), whole=True)
 
-    def changes(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> None:
+        """Add all versions in ``rows``; those that don't count are passed over in reading."""
+        self.log.add(with_reason(rows).select(*STORED))
+
+    def areas_of(self, rows: DataFrame) -> DataFrame:
+        """Areas (``area_code``) of all valid versions, in ``rows`` or stored, of the records in ``rows``.
+
+        Whatever the rows change lies in these areas.
+        """
+        stored = self.log.read(STORE_SCHEMA).where("reason is null").select("record_id", "area_code").join(
+            rows.select("record_id").distinct(), "record_id", "left_semi")
+        own = with_reason(rows).where("reason is null")
+        return own.select("area_code").unionByName(stored.select("area_code")).distinct()
+
+    def changes(self, rows: DataFrame, replaced: tuple[str, ...] = REPLACED,
+                new: tuple[str, ...] = STORED) -> DataFrame:
         """Records whose kept version the batch replaces: record_id, before, after.
 
-        ``before`` has the ``REPLACED`` columns and is null for a record the store has not seen.  A batch that
-        brings nothing newer (a replay, or copies) gives no rows.
+        ``before`` has the ``replaced`` columns and is null for a record the store has not seen;
+        ``after`` has the ``new`` ones.  Both need ``received_at``.  A batch that brings nothing
+        newer (a replay, or copies) gives no rows.
         """
-        after = self._incoming(rows).select("record_id", F.struct(*STORED).alias("after"))
+        after = self._incoming(rows).select("record_id", F.struct(*new).alias("after"))
         stored = self.log.read(STORE_SCHEMA).join(after.select("record_id"), "record_id", "left_semi")
-        before = self._pick(stored).select("record_id", F.struct(*REPLACED).alias("before"))
+        before = self._pick(stored).select("record_id", F.struct(*replaced).alias("before"))
         replaces = F.col("before").isNull() | self._wins(F.col("after.received_at"),
                                                          F.col("before.received_at"))
         return (after.join(before, "record_id", "left").where(replaces)

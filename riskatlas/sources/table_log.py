@@ -27,6 +27,10 @@ class TableLog:
         whole = [i for i, name in enumerate(markers) if "-whole-" in name]
         return [f"{self.path}/rows/{name.rsplit('-', 1)[1]}" for name in markers[max(whole, default=0):]]
 
+    def is_whole(self) -> bool:
+        """Whether nothing was added since the table was last replaced."""
+        return "-whole-" in (list_names(self.spark, f"{self.path}/commits") or [""])[-1]
+
     def add(self, rows: DataFrame, whole: bool = False) -> None:
         """Add ``rows``, or replace the table by them; they may come from the table itself."""
         name = uuid.uuid4().hex

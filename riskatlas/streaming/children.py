@@ -1,19 +1,19 @@
 """Streaming jobs over child-record deliveries.
 
-Most jobs keep a ``RecordStore`` (one version per record) and rebuild what a
-batch changes; two add each new version to a table.  Every job reads
+Most jobs keep a ``RecordStore``, which gives one version per record, and rebuild
+what a batch changes; two add each new version to a table.  Every job reads
 the landing folder given to it, processes all deliveries that have arrived
 and returns its current result table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas.operators import estimates, summaries
-from riskatlas.plans.incremental import changed_areas, update_estimates
+from riskatlas.plans.incremental import update_estimates
 from riskatlas.sources.record_store import RecordStore
 from riskatlas.sources.schemas import BUILT_AREA_ESTIMATES, BUILT_SEX_RATES, CHILDREN
 from riskatlas.sources.table_log import TableLog
@@ -48,22 +48,21 @@ def _upsert(spark: SparkSession, path: str, schema: T.StructType, fresh: DataFra
 
 
 class _StoreJob:
-    """A stream whose batches are merged into the clean-record store."""
+    """A stream whose batches are added to the store of child records."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark, self.state = spark, state_dir
         self.store = RecordStore(spark, f"{state_dir}/records")
         self.log = BatchLog(spark, f"{state_dir}/log")
 
-    def after_merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Update derived tables from the batch's changes (store already merged)."""
+    def add(self, batch: DataFrame) -> None:
+        """Add a batch; done again after a stop, it changes nothing."""
+        self.store.append(batch)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
-        changes = self.log.saved("changes", batch_id, lambda: self.store.changes(batch))
-        self.store.apply(changes)
-        self.after_merge(changes, batch_id)
+        self.add(batch)
         self.log.mark(batch_id)
 
     def run(self, landing_dir: str, files_per_batch: int | None = 1) -> None:
@@ -85,12 +84,24 @@ AREA_COUNTS = T.StructType([
     T.StructField("last_received_at", T.TimestampType())])
 
 
-class _AreaCounts(_StoreJob):
-    def after_merge(self, changes, batch_id):
-        touched = cut_lineage(changed_areas(changes))
-        fresh = self.store.clean_in_areas(touched).groupBy("area_code").agg(F.count(F.lit(1)).alias("n_records"),
-                             F.avg("score").alias("mean_score"),
-                             F.max("received_at").alias("last_received_at"))
+class _AreaJob(_StoreJob):
+    """Keeps tables by area, and rebuilds the areas of a batch's records."""
+
+    def rebuild(self, clean: DataFrame, touched: DataFrame) -> None:
+        """Replace the rows of the ``touched`` areas, of which ``clean`` has all clean records."""
+        raise NotImplementedError
+
+    def add(self, batch):
+        touched = cut_lineage(self.store.areas_of(batch))
+        super().add(batch)
+        self.rebuild(self.store.clean_in_areas(touched), touched)
+
+
+class _AreaCounts(_AreaJob):
+    def rebuild(self, clean, touched):
+        fresh = clean.groupBy("area_code").agg(F.count(F.lit(1)).alias("n_records"),
+                                               F.avg("score").alias("mean_score"),
+                                               F.max("received_at").alias("last_received_at"))
         _upsert(self.spark, f"{self.state}/area_counts", AREA_COUNTS, fresh, touched,
                 "area_code")
 
@@ -103,15 +114,18 @@ def area_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     return _table(spark, f"{state_dir}/area_counts", AREA_COUNTS)
 
 
-class _AreaEstimates(_StoreJob):
+class _AreaEstimates(_AreaJob):
     def estimates_path(self):
         return f"{self.state}/area_estimates"
 
-    def after_merge(self, changes, batch_id):
+    def rebuild(self, clean, touched):
+        self.update(cut_lineage(estimates.area_statistics(clean)), touched)
+
+    def update(self, stats: DataFrame, touched: DataFrame) -> None:
+        """Update the stored tables from the statistics of the touched areas."""
         stored = _table(self.spark, self.estimates_path(), BUILT_AREA_ESTIMATES)
-        touched = cut_lineage(changed_areas(changes))
-        updated = update_estimates(stored, self.store.clean_in_areas(touched), touched)
-        _replace(updated, self.estimates_path())
+        _replace(update_estimates(stored, estimates.estimates_from_statistics(stats), touched),
+                 self.estimates_path())
 
 
 def area_estimates_stream(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -127,10 +141,9 @@ KPI_COLUMNS = ("scope_id", "mean_rate", "mean_male", "mean_female", "n_areas", "
 
 
 class _ScopeKpis(_AreaEstimates):
-    def after_merge(self, changes, batch_id):
-        super().after_merge(changes, batch_id)
-        touched = cut_lineage(changed_areas(changes))
-        fresh = estimates.build_sex_rates(self.store.clean_in_areas(touched))
+    def update(self, stats, touched):
+        super().update(stats, touched)
+        fresh = estimates.sex_rates_from_statistics(stats)
         sex_path = f"{self.state}/sex_rates"
         _upsert(self.spark, sex_path, BUILT_SEX_RATES, fresh, touched, "area_code")
         est = _table(self.spark, self.estimates_path(), BUILT_AREA_ESTIMATES)
@@ -222,6 +235,10 @@ PREVALENCE_DELTA = T.StructType([
     T.StructField("sum_score", T.DoubleType())])
 
 
+#: What decides whether and where a version counts.
+COUNTED_BY = ("region_id", "score", "recorded_at", "received_at")
+
+
 class _RegionPrevalence:
     """Daily mean score per region, each record counted once with its earliest version.
 
@@ -236,24 +253,19 @@ class _RegionPrevalence:
         self.log = BatchLog(spark, f"{state_dir}/log")
 
     @staticmethod
-    def _contribution(version: str, sign: int) -> DataFrame:
+    def _contribution(version: str, sign: int) -> Column:
         v = F.col(version)
         counts = (v.isNotNull() & v["region_id"].isNotNull()
                   & ~_late(v["received_at"], v["recorded_at"], PREVALENCE_MAX_DELAY_DAYS * 24))
-        return counts, [v["region_id"].cast("int").alias("region_id"),
-                        utc_day(v["recorded_at"]).alias("day"),
-                        F.lit(sign).cast("long").alias("n_records"),
-                        F.when(v["score"].isNotNull(), F.lit(sign)).otherwise(F.lit(0))
-                        .cast("long").alias("n_scored"),
-                        (F.coalesce(v["score"], F.lit(0.0)) * F.lit(float(sign)))
-                        .alias("sum_score")]
+        return F.when(counts, F.struct(
+            v["region_id"].cast("int").alias("region_id"), utc_day(v["recorded_at"]).alias("day"),
+            F.lit(sign).cast("long").alias("n_records"),
+            F.when(v["score"].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("n_scored"),
+            (F.coalesce(v["score"], F.lit(0.0)) * F.lit(float(sign))).alias("sum_score")))
 
     def deltas(self, changes: DataFrame) -> DataFrame:
-        parts = []
-        for version, sign in (("after", 1), ("before", -1)):
-            keep, cols = self._contribution(version, sign)
-            parts.append(changes.where(keep).select(*cols))
-        out = parts[0].unionByName(parts[1])
+        out = changes.select(F.inline(F.array_compact(F.array(
+            self._contribution("after", 1), self._contribution("before", -1)))))
         return out.groupBy("region_id", "day").agg(
             F.sum("n_records").alias("n_records"), F.sum("n_scored").alias("n_scored"),
             F.sum("sum_score").alias("sum_score"))
@@ -261,9 +273,10 @@ class _RegionPrevalence:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
-        changes = self.log.saved("changes", batch_id, lambda: self.store.changes(batch))
-        self.log.saved("deltas", batch_id, lambda: self.deltas(changes))
-        self.store.apply(changes)
+        # Compared with the store as it was before this batch.
+        self.log.saved("deltas", batch_id, lambda: self.deltas(
+            self.store.changes(batch, COUNTED_BY, COUNTED_BY)))
+        self.store.append(batch)
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:
