@@ -34,6 +34,7 @@ def test_late_and_repeated_deliveries_are_kept_once(spark, odd, tmp_path):
     streams.ingest_stream,
     streams.area_estimates_stream,
     streams.area_counts_stream,
+    streams.region_prevalence_stream,
 ])
 def test_a_delivered_row_is_stored_once(spark, tmp_path, job):
     def child(record, area, day):
