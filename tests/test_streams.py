@@ -32,6 +32,7 @@ def test_late_and_repeated_deliveries_are_kept_once(spark, odd, tmp_path):
 @pytest.mark.parametrize("job", [
     streams.scope_kpis_stream,
     streams.ingest_stream,
+    streams.daily_intake_stream,
     streams.area_estimates_stream,
     streams.area_counts_stream,
     streams.region_prevalence_stream,
