@@ -31,7 +31,9 @@ def test_scope_rollups_shuffle_records_once(spark, sf001):
 def test_latest_version_pick_limits_before_the_shuffle(spark, sf001):
     from riskatlas.sources import tables
     plan = _plan(ingest.latest_versions(tables.children(spark, sf001)))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Dealt first, so that no task sorts its whole part of the input; limited right after.
+    assert _record_shuffles(plan) == 1
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning(record_id")[0]
 
 
 def test_top_k_limits_per_group_before_the_shuffle(spark, sf001):
