@@ -22,6 +22,9 @@ CHECK_ORDER = ("area_code", "sex", "age", "score")
 
 MIN_AGE, MAX_AGE = 5, 17
 
+#: Versions that one task sorts, in about 200 MB of memory.
+VERSIONS_PER_TASK = 500_000
+
 
 def normalized_sex(col: Column | str = "sex") -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -40,15 +43,23 @@ def failure_reason(code: Column, sex: Column, age: Column, score: Column) -> Col
             .when(bad_score, F.lit("score")))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per record: its latest version, normalized, with ``reason``.
+def dealt_by_record(rows: DataFrame) -> DataFrame:
+    """The rows of a table, dealt by record to tasks that can sort their share in memory.
 
-    Rows are dealt by record first.  Otherwise Spark would also sort each part of
-    the input before the shuffle, in memory and for the few rows that this drops.
+    Versions are ranked after this.  Otherwise Spark would also sort each part of the
+    input before the shuffle, in memory and for the few rows that this drops.  A table
+    that is too large for the session's shuffle partitions gets more of them.
     """
+    tasks = rows.count() // VERSIONS_PER_TASK + 1
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, "record_id")
+    return rows.repartition("record_id")
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per record: its latest version, normalized, with ``reason``."""
     w = Window.partitionBy("record_id").orderBy(F.col("received_at").desc())
-    dealt = rows.repartition("record_id")
-    latest = dealt.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    latest = dealt_by_record(rows).withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
     return with_reason(latest.drop("_pick"))
 
 

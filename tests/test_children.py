@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from riskatlas.operators import ingest
 from riskatlas.operators.ingest import latest_versions
 from riskatlas.plans import children, quality
 from riskatlas.sources.schemas import CHILDREN
@@ -52,3 +53,14 @@ def test_records_are_sorted_only_after_they_are_dealt(spark):
     # Below the exchange a task would sort its whole part of the input in memory.
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan.rsplit("Exchange hashpartitioning(record_id", 1)[1]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    row = (1, "1", 1, "census", "M", 9, None, None, None, None, None, None, None, 0.5, None)
+    rows = spark.createDataFrame([(record, *row, datetime(2026, 1, 1), datetime(2026, 1, day))
+                                  for record in range(20) for day in (3, 5)], CHILDREN)
+    monkeypatch.setattr(ingest, "VERSIONS_PER_TASK", 2)
+    latest = latest_versions(rows)
+    assert sorted((r.record_id, r.received_at.day) for r in latest.collect()) == [(i, 5) for i in range(20)]
+    # The session has 8 shuffle partitions.
+    assert latest.rdd.getNumPartitions() == 21
