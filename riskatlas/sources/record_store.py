@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskatlas.operators.ingest import CLEAN_COLUMNS, with_reason
+from riskatlas.operators.ingest import CLEAN_COLUMNS, dealt_by_record, with_reason
 from riskatlas.sources.schemas import CHILDREN
 from riskatlas.sources.table_log import TableLog
 from riskatlas.sources.workspace import cut_lineage
@@ -47,21 +47,17 @@ class RecordStore:
         return (new > old) if self.keep == "latest" else (new < old)
 
     def _pick(self, rows: DataFrame) -> DataFrame:
-        """The kept version of each record in ``rows``.
-
-        ``row_number() = 1`` lets Spark keep one row per record in each task
-        before the shuffle on record_id.
-        """
+        """The kept version of each record in ``rows``, which are dealt by record."""
         w = Window.partitionBy("record_id").orderBy(self._order())
         return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
     def _incoming(self, rows: DataFrame) -> DataFrame:
-        return with_reason(self._pick(rows)).select(*STORED)
+        return with_reason(self._pick(dealt_by_record(rows))).select(*STORED)
 
     def versions(self) -> DataFrame:
         """Every record's kept version with its ``reason`` (null when valid)."""
         rows = self.log.read(STORE_SCHEMA).select(*STORED)
-        return rows if self.log.is_whole() else self._pick(rows)
+        return rows if self.log.is_whole() else self._pick(dealt_by_record(rows))
 
     def clean(self) -> DataFrame:
         return self.versions().where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)

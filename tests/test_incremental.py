@@ -103,3 +103,15 @@ def test_a_merge_looks_up_few_columns_of_the_store(spark, tmp_path):
         "area_code": "00000001", "region_id": 1, "score": 0.5, "recorded_at": datetime(2026, 1, 1),
         "received_at": datetime(2026, 1, 3), "reason": None}
     assert change.after.household_id == 1 and change.after.received_at == datetime(2026, 1, 5)
+
+
+def test_stored_versions_are_sorted_only_after_they_are_dealt(spark, tmp_path):
+    row = (7, 1, "1", 1, "census", "M", 9, None, None, None, None, None, None, None, 0.5, None)
+    store = RecordStore(spark, str(tmp_path / "records"))
+    for day in (3, 5, 4):
+        store.append(spark.createDataFrame([(*row, datetime(2026, 1, 1), datetime(2026, 1, day))], CHILDREN))
+    versions = store.versions()
+    assert [r.received_at.day for r in versions.collect()] == [5]
+    # Below the exchange a task would sort its whole part of the store in memory.
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rsplit("Exchange hashpartitioning(record_id", 1)[1]
