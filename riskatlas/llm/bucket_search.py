@@ -1,122 +1,123 @@
-"""Find what may still link inside buckets whose sets are partly grouped already.
+"""Find the links inside buckets whose sets are partly grouped already.
 
 A bucket of candidates can be large and hold many sets that share a passage and
-little else.  Short digests of the sets travel to the bucket, in blocks of bounded
-size, and only pairs that their digests don't rule out leave it.
+little else.  Their texts travel to the bucket, in blocks of bounded size.  A block
+gives only the links that join its groups, never more than it has sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Sets of each side that meet in one block.
-BLOCK_SETS = 4096
+from riskatlas.llm.components import with_component
+from riskatlas.llm.set_links import alike, parity_bits
+from riskatlas.llm.text_arrays import SHINGLED_BYTES, column_bytes, text_groups
 
+#: Text of each side that meets in one block.
+BLOCK_BYTES = 1 << 20
+#: Up to so many sets are compared exactly at once.
+FEW_SETS = 8
 
-def _fold(words: np.ndarray) -> np.ndarray:
-    """Digests of half as many cells."""
-    half = words.shape[1] // 2
-    return words[:, :half] ^ words[:, half:]
+#: Cuts texts (bytes, offsets) into sorted sets of hashes, and tells where each one begins.
+SetsOf = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _near(probe: np.ndarray, others: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[
-        tuple[np.ndarray, np.ndarray]]:
-    """Rows whose digests have as many cells as the probe's, or half or twice as many, and their distances.
+def unsettled_entries(led: DataFrame, known: DataFrame) -> DataFrame:
+    """Entries of buckets whose nodes, apart from the ``center``, lie in different components.
 
-    Sets of more unequal sizes can't be similar.
+    ``led`` has ``bucket``, ``node`` and ``center``, with which each node was compared.
+    Adds ``component``, and ``stray``: whether it is another one than the centre's.
     """
-    width = len(probe)
-    for cells in (width // 2, width, width * 2):
-        if cells not in others:
-            continue
-        rows, digests = others[cells]
-        own = probe[None, :]
-        if cells > width:
-            digests = _fold(digests)
-        elif cells < width:
-            own = _fold(own)
-        yield rows, np.bitwise_count(digests ^ own).sum(axis=1, dtype=np.int64)
-
-
-def _closest(groups: np.ndarray, differ: np.ndarray) -> np.ndarray:
-    """For each group, the place of its smallest distance."""
-    order = np.lexsort((differ, groups))
-    return order[np.unique(groups[order], return_index=True)[1]]
-
-
-def _search_block(sets: pa.StructArray, percent: int, closest_only: bool) -> list[np.ndarray]:
-    """Pairs of a block (``node``, ``other``, the component of ``other``, distance) that may link."""
-    nodes, groups, sizes, probes = (sets.field(c).to_numpy(zero_copy_only=False)
-                                    for c in ("node", "component", "size", "probe"))
-    digests = [np.frombuffer(bits, np.uint64) for bits in sets.field("bits").to_pylist()]
+    grouped = with_component(led, known)
+    leading = known.select(F.col("node").alias("center"), F.col("component").alias("leading"))
+    grouped = grouped.join(leading, "center", "left").select(
+        "bucket", "node", "component", (F.col("component") != F.coalesce("leading", "center")).alias("stray"))
+    several = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("bucket"))
+    return grouped.join(several, "bucket")
+
+
+def _near_rows(items: np.ndarray, bounds: np.ndarray, strays: np.ndarray, percent: int) -> Iterator[
+        tuple[int, np.ndarray]]:
+    """For each stray, the rows whose digests allow a link; in a small block, all rows."""
+    sizes = np.diff(bounds)
+    if len(sizes) <= FEW_SETS:
+        yield from ((row, np.arange(len(sizes))) for row in strays)
+        return
+    digests = [np.frombuffer(parity_bits(items[a:b]), np.uint64) for a, b in zip(bounds, bounds[1:])]
     widths = np.array([len(d) for d in digests])
-    others = {}
-    for width in np.unique(widths[~probes]):
-        rows = np.flatnonzero(~probes & (widths == width))
-        others[int(width)] = rows, np.stack([digests[row] for row in rows])
-    found = [np.zeros((4, 0), np.int64)]
-    for row in np.flatnonzero(probes):
-        for rows, differ in _near(digests[row], others):
-            close = ((differ * (100 + percent) <= (sizes[rows] + sizes[row]) * (100 - percent))
-                     & (groups[rows] != groups[row]))
-            rows, differ = rows[close], differ[close]
-            if closest_only:
-                best = _closest(groups[rows], differ)
-                rows, differ = rows[best], differ[best]
-            found.append(np.stack([np.full(len(rows), nodes[row]), nodes[rows], groups[rows], differ]))
-    return list(np.concatenate(found, axis=1))
-
-
-def possible_links_between(entries: DataFrame, digests: DataFrame, percent: int,
-                           closest_only: bool) -> DataFrame:
-    """Pairs of nodes of one bucket, but of different components, whose digests allow a link.
-
-    ``entries`` has ``bucket``, ``node`` and ``component``; ``digests`` has ``node``,
-    ``size`` and ``bits`` (``parity_bits``).  At least one node of such a pair lies
-    outside the component of the bucket's first node, so only those nodes are
-    compared with all others.  With ``closest_only``, each of them is paired
-    with just the closest node of every other component.  Returns the distinct
-    pairs, ``node`` and ``other``.
+    tables = {int(w): (np.flatnonzero(widths == w), np.stack([d for d in digests if len(d) == w]))
+              for w in np.unique(widths)}
+    for row in strays:
+        width, near = len(digests[row]), []
+        # Sets whose digests are more unequal than this can't be similar.
+        for cells in {width // 2, width, width * 2} & tables.keys():
+            rows, others = tables[cells]
+            own = digests[row][None, :]
+            if cells > width:
+                others = others[:, :width] ^ others[:, width:]
+            elif cells < width:
+                own = own[:, :cells] ^ own[:, cells:]
+            differ = np.bitwise_count(others ^ own).sum(axis=1, dtype=np.int64)
+            near.append(rows[differ * (100 + percent) <= (sizes[rows] + sizes[row]) * (100 - percent)])
+        yield row, np.concatenate(near)
+
+
+def _block_links(nodes: np.ndarray, groups: np.ndarray, strays: np.ndarray, items: np.ndarray,
+                 bounds: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between a block's components: enough to join all that its exact links join."""
+    groups = groups.copy()
+    for row, near in _near_rows(items, bounds, np.flatnonzero(strays), percent):
+        for other in near[groups[near] != groups[row]].tolist():
+            if groups[other] != groups[row] and alike(items[bounds[row]:bounds[row + 1]],
+                                                      items[bounds[other]:bounds[other + 1]], percent):
+                yield int(nodes[row]), int(nodes[other])
+                groups[groups == groups[other]] = groups[row]
+
+
+def links_in_buckets(entries: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all components with similar texts in one bucket.
+
+    ``entries`` are those of ``unsettled_entries``; ``texts`` has ``node``, ``line`` and ``bytes``.
+    Texts are similar when their sets share at least ``percent`` of their union.  Of two
+    in different components one is a stray, so only strays are compared with all others.
     """
-    facts = (entries.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-             .groupBy("bucket").agg(F.sum("n").alias("n"), F.min(F.struct("node", "component", "n")).alias("lead"))
-             .where("n > lead.n")
-             .select("bucket", F.col("lead.component").alias("leading"),
-                     F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"),
-                     F.ceil((F.col("n") - F.col("lead.n")) / BLOCK_SETS).cast("int").alias("probe_blocks")))
-    known = (entries.join(facts, "bucket").join(digests, "node")
-             .withColumn("part", F.xxhash64("node")))
-
-    def dealt(rows: DataFrame, probe: bool) -> DataFrame:
-        own, opposite = ("probe_blocks", "blocks") if probe else ("blocks", "probe_blocks")
-        part = F.expr(f"cast(pmod(part, {own}) as int)")
-        every = F.explode(F.expr(f"sequence(0, {opposite} - 1)"))
-        return rows.select("bucket", part.alias("own"), every.alias("opposite"), F.struct(
-            "node", "component", "size", "bits", F.lit(probe).alias("probe")).alias("set")).select(
-            "bucket", *((F.col("own"), F.col("opposite").alias("block")) if probe
-                        else (F.col("opposite").alias("own"), F.col("own").alias("block"))), "set")
-
-    blocks = (dealt(known, False).unionByName(dealt(known.where("component != leading"), True))
-              .groupBy("bucket", "own", "block").agg(F.collect_list("set").alias("sets")).select("sets"))
-    names = ["node", "other", "other_component", "differ"]
+    sized = entries.join(texts.select("node", "bytes"), "node")
+    blocks = sized.groupBy("bucket").agg(
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("bytes"))) / BLOCK_BYTES).cast("int").alias("stray_blocks"))
+    # Each part of the strays meets each part of the bucket.  A single part of strays meets itself anyway.
+    as_stray = """transform(sequence(0, blocks - 1), i -> struct(
+        cast(pmod(part, stray_blocks) as int) as own, i as block, true as stray))"""
+    as_other = """transform(sequence(0, stray_blocks - 1), i -> struct(
+        i as own, cast(pmod(part, blocks) as int) as block, false as stray))"""
+    dealt = entries.join(blocks, "bucket").withColumn("part", F.xxhash64("node")).select(
+        "bucket", "node", "component", F.explode(F.expr(
+            f"case when not stray then {as_other} when stray_blocks = 1 then {as_stray} "
+            f"else concat({as_stray}, {as_other}) end")).alias("at"))
+    met = (dealt.join(texts, "node").groupBy("bucket", "at.own", "at.block")
+           .agg(F.collect_list(F.struct("node", "component", "line", "at.stray")).alias("sets")).select("sets"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sets")
-            for i in range(len(lists)):
-                found = _search_block(lists[i].values, percent, closest_only)
-                if len(found[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=names)
-
-    pairs = blocks.mapInArrow(run, ", ".join(f"{name} long" for name in names))
-    if closest_only:
-        return (pairs.groupBy("node", "other_component")
-                .agg(F.min(F.struct("differ", "other"))["other"].alias("other"))
-                .select("node", "other"))
-    return pairs.select(F.least("node", "other").alias("node"),
-                        F.greatest("node", "other").alias("other")).distinct()
+            sets, edges = lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            facts = [sets.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component", "stray")]
+            data, offsets = column_bytes(sets.field("line"))
+            links = []
+            for low, high in text_groups(offsets[edges], SHINGLED_BYTES):
+                first, last = edges[low], edges[high]
+                items, bounds = sets_of(data[offsets[first]:offsets[last]],
+                                        offsets[first:last + 1] - offsets[first])
+                for a, b in zip(edges[low:high], edges[low + 1:high + 1]):
+                    links += _block_links(*(fact[a:b] for fact in facts), items,
+                                          bounds[a - first:b - first + 1], percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], names=["a", "b"])
+
+    return met.mapInArrow(run, "a long, b long")

@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskatlas.llm.bucket_search import possible_links_between
+from riskatlas.llm.bucket_search import links_in_buckets, unsettled_entries
 from riskatlas.llm.components import connected_components, joined_components, with_component
 from riskatlas.llm.frames import safe_names
-from riskatlas.llm.set_links import (central_nodes, differing_bits, pair_nodes, parity_bits,
-                                     shared_buckets, wanted_rows)
-from riskatlas.llm.text_arrays import column_bytes, mix, text_groups
+from riskatlas.llm.set_links import alike, digest_column, likely_rows, pair_nodes, possible_links, wanted_rows
+from riskatlas.llm.text_arrays import SHINGLED_BYTES, column_bytes, mix, text_groups
 from riskatlas.sources.workspace import cut_lineage
 
 SHINGLE_CHARACTERS = 7
@@ -37,23 +36,39 @@ def character_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     A-Z count as a-z.  A line shorter than a shingle is one shingle; an empty
     one has none.
     """
-    codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    edges = np.searchsorted(np.flatnonzero((data & 0xC0) != 0x80), offsets)
-    codes = np.append(codes, np.zeros(SHINGLE_CHARACTERS, np.uint32)).astype(np.uint64)
-    codes[(codes >= 65) & (codes <= 90)] += np.uint64(32)
+    if len(data) and data.max() > 127:
+        edges = np.searchsorted(np.flatnonzero((data & 0xC0) != 0x80), offsets)
+        data = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    else:
+        edges = offsets
     n = int(edges[-1])
+    codes = np.zeros(n + SHINGLE_CHARACTERS, np.uint64)
+    codes[:n] = data
+    codes[:n] += ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     lengths = np.diff(edges)
-    hashes = np.zeros(n, np.uint64)
-    for place in range(SHINGLE_CHARACTERS):
-        hashes += codes[place:place + n] * _FACTORS[place]
-    counts = np.where(lengths > 0, np.maximum(lengths - SHINGLE_CHARACTERS + 1, 1), 0)
+    hashes, term = codes[:n] * _FACTORS[0], np.empty(n, np.uint64)
+    for place in range(1, SHINGLE_CHARACTERS):
+        hashes += np.multiply(codes[place:place + n], _FACTORS[place], out=term)
     for line in np.flatnonzero((lengths > 0) & (lengths < SHINGLE_CHARACTERS)).tolist():
         own = codes[edges[line]:edges[line + 1]]
         hashes[edges[line]] = np.add.reduce(own * _FACTORS[:len(own)])
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    if len(counts):
-        hashes = hashes[np.repeat(edges[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])]
-    return mix(hashes), bounds
+    # No shingle begins in a line's last characters, unless at its first one.
+    begins = np.ones(n, bool)
+    for place in range(1, SHINGLE_CHARACTERS):
+        begins[edges[1:][lengths > place] - place] = False
+    counts = np.where(lengths > 0, np.maximum(lengths - SHINGLE_CHARACTERS + 1, 1), 0)
+    return mix(hashes[begins]), np.concatenate([[0], np.cumsum(counts)])
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of ``character_shingles``, sorted within each line, and where each line's begin."""
+    hashes, bounds = character_shingles(data, offsets)
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[low:high].sort()
+    keep = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=keep[1:])
+    keep[bounds[:-1][np.diff(bounds) > 0]] = True
+    return hashes[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
 
 def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -91,7 +106,7 @@ def _candidates(lines: DataFrame) -> DataFrame:
         for batch in batches:
             data, offsets = column_bytes(batch.column("line"))
             nodes = batch.column("node").to_numpy()
-            for low, high in text_groups(offsets):
+            for low, high in text_groups(offsets, SHINGLED_BYTES):
                 keys = band_keys(*character_shingles(data[offsets[low]:offsets[high]],
                                                      offsets[low:high + 1] - offsets[low]))
                 yield pa.RecordBatch.from_arrays(
@@ -101,52 +116,47 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return lines.select("node", "line").mapInArrow(run, "bucket long, node long")
 
 
-def _with_digests(lines: DataFrame) -> DataFrame:
-    """Add the number of each line's shingles and their digest (``parity_bits``)."""
+def _digests(lines: DataFrame) -> DataFrame:
+    """The number ``n`` of each line's shingles and their digest ``bits``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("line"))
-            for low, high in text_groups(offsets):
-                sets = _shingle_sets(data, offsets, low, high)
+            for low, high in text_groups(offsets, SHINGLED_BYTES):
+                items, bounds = shingle_sets(data[offsets[low]:offsets[high]],
+                                             offsets[low:high + 1] - offsets[low])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(low, high - low) for c in ("node", "line")]
-                    + [pa.array([len(s) for s in sets], pa.int64()),
-                       pa.array([parity_bits(s) for s in sets], pa.binary())],
-                    names=["node", "line", "size", "bits"])
+                    [batch.column("node").slice(low, high - low), pa.array(np.diff(bounds)),
+                     digest_column(items, bounds)],
+                    names=["node", "n", "bits"])
 
-    return lines.select("node", "line").mapInArrow(run, "node long, line string, size long, bits binary")
+    return lines.select("node", "line").mapInArrow(run, "node long, n long, bits binary")
 
 
-def _shingle_sets(data: np.ndarray, offsets: np.ndarray, low: int, high: int) -> list[np.ndarray]:
-    hashes, bounds = character_shingles(data[offsets[low]:offsets[high]],
-                                        offsets[low:high + 1] - offsets[low])
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+def _texts(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of each of the ``nodes``, once."""
+    return wanted_rows(lines.select("node", "line"), nodes, "node").groupBy("node").agg(
+        F.first("line").alias("line"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``node``, ``other``) whose lines share at least ``percent`` of their shingles' union."""
+    """The pairs (``a``, ``b``) whose lines share at least ``percent`` of their shingles' union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differ = np.array([differing_bits(a, b) for a, b in zip(
-                batch.column("bits").to_pylist(), batch.column("other_bits").to_pylist())], np.int64)
-            total = batch.column("total").to_numpy()
-            batch = batch.filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
-            sides = [column_bytes(batch.column(c)) for c in ("line", "other_line")]
-            for low, high in text_groups(sides[0][1] + sides[1][1]):
-                pairs = zip(*(_shingle_sets(*side, low, high) for side in sides))
-                both = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]
-                linked = [100 * shared >= percent * (total - shared) for shared, total in both]
-                yield (batch.select(["node", "other"]).slice(low, high - low)
+            sides = [column_bytes(batch.column(c)) for c in ("a_line", "b_line")]
+            for low, high in text_groups(sides[0][1] + sides[1][1], SHINGLED_BYTES):
+                (a, a_bounds), (b, b_bounds) = (
+                    shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+                    for data, offsets in sides)
+                linked = [alike(a[a_bounds[i]:a_bounds[i + 1]], b[b_bounds[i]:b_bounds[i + 1]], percent)
+                          for i in range(high - low)]
+                yield (batch.select(["a", "b"]).slice(low, high - low)
                        .filter(pa.array(linked, pa.bool_())))
 
-    other = texts.select(F.col("node").alias("other"), F.col("line").alias("other_line"),
-                         F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
-    return (pairs.join(texts, "node").join(other, "other")
-            .select("node", "other", "line", "other_line", "bits", "other_bits",
-                    (F.col("size") + F.col("other_size")).alias("total"))
-            .mapInArrow(run, "node long, other long"))
+    sides = [texts.select(F.col("node").alias(c), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
+    return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_line", "b_line")
+            .mapInArrow(run, "a long, b long"))
 
 
 @contextmanager
@@ -165,29 +175,24 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Components (``node``, ``component``) of similar lines among ``node``, ``line`` rows.
 
     Each bucket's lines are first compared with one of them, which groups most
-    copies.  Lines of a bucket that are still in different components are then
-    compared by digests of their shingles, and exactly where these allow a link:
-    first each line with the closest one of every other component, then all
-    pairs whose components these links have not joined.
+    copies: by digests of their shingles, and exactly where these allow a link.
+    Lines of a bucket that are still in different components then meet in blocks.
     """
     with _freed_shuffles(lines.sparkSession):
         return _similar_lines(lines, percent)
 
 
 def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
-    shared = shared_buckets(_candidates(lines).withColumn("place", F.lit(0)))
-    led = cut_lineage(shared.select("bucket", "node").join(central_nodes(shared), "bucket")
-                      .where("node != center").select("node", F.col("center").alias("other")).distinct())
-    texts = cut_lineage(_with_digests(
-        wanted_rows(lines.select("node", "line"), pair_nodes(led), "node")
-        .groupBy("node").agg(F.first("line").alias("line"))))
-    known = connected_components(_links(led, texts, percent))
-    entries, digests = shared.select("bucket", "node"), texts.select("node", "size", "bits")
-    for closest_only in (True, False):
-        open_pairs = cut_lineage(possible_links_between(
-            with_component(entries, known), digests, percent, closest_only))
-        known = joined_components(known, _links(open_pairs, texts, percent))
-    return known
+    center = F.min("node").over(Window.partitionBy("bucket"))
+    led = cut_lineage(_candidates(lines).withColumn("center", center).where("node != center").distinct())
+    pairs = led.select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
+    digests = _digests(likely_rows(lines, pair_nodes(pairs), "node"))
+    near = cut_lineage(possible_links(pairs, digests.dropDuplicates(["node"]), percent))
+    known = connected_components(_links(near, _texts(lines, pair_nodes(near)), percent))
+    open_entries = cut_lineage(unsettled_entries(led, known))
+    texts = cut_lineage(_texts(lines, cut_lineage(open_entries.select("node").distinct()))
+                        .withColumn("bytes", F.octet_length("line")))
+    return joined_components(known, cut_lineage(links_in_buckets(open_entries, texts, shingle_sets, percent)))
 
 
 def _line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

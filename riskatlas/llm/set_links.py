@@ -44,18 +44,28 @@ def pair_nodes(pairs: DataFrame) -> DataFrame:
     return cut_lineage(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
 
 
-def wanted_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join ``rows`` with ``wanted`` on ``key``, a 64-bit hash, before most rows are shuffled.
+def likely_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, is in ``wanted``, and few others, without a shuffle.
 
     A table of bits, one for each part of the hash range, shows where wanted
     keys lie.  It has at most 2**20 rows of 16 bytes, whatever the input, so it
-    can be broadcast; the rows that it lets through are joined exactly.
+    can be broadcast.
     """
     part, bit = f"shiftrightunsigned({key}, 44)", f"shiftleft(1L, cast({key} & 63 as int))"
     parts = wanted.groupBy(F.expr(part).alias("_part")).agg(F.bit_or(F.expr(bit)).alias("_bits"))
-    near = (rows.withColumn("_part", F.expr(part)).join(F.broadcast(parts), "_part")
+    return (rows.withColumn("_part", F.expr(part)).join(F.broadcast(parts), "_part")
             .where(f"_bits & {bit} != 0").drop("_part", "_bits"))
-    return near.join(wanted, key)
+
+
+def wanted_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``wanted`` on ``key``, a 64-bit hash; most other rows are never shuffled."""
+    return likely_rows(rows, wanted, key).join(wanted, key)
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets, each without repeats, share at least ``percent`` of their union."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
 def parity_bits(items: np.ndarray) -> bytes:
@@ -71,6 +81,18 @@ def parity_bits(items: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
+def digest_column(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``parity_bits`` of many sets at once; ``bounds`` tells where each one's items begin."""
+    sizes = np.diff(bounds)
+    cells = np.int64(64) << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(cells)])
+    places = (items & np.repeat(cells - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(places + np.repeat(starts[:-1], sizes), minlength=starts[-1]) & 1
+    bits = np.packbits(flips.astype(np.uint8), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
 def differing_bits(left: bytes, right: bytes) -> int:
     """Bits in which two digests differ; the longer one is folded to the other's cells."""
     a, b = sorted((np.frombuffer(side, np.uint8) for side in (left, right)), key=len)

@@ -13,6 +13,8 @@ import pyarrow as pa
 
 WINDOW_BYTES = 1 << 20
 GROUP_BYTES = 4 << 20
+#: Text whose character shingles are hashed at once: their arrays then fit a processor's cache.
+SHINGLED_BYTES = 1 << 17
 
 _SEED = np.random.default_rng(20260101)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from riskatlas.llm import bucket_search
 from riskatlas.llm.components import connected_components
 from riskatlas.llm.decontaminate import clean_documents, hit_words, mark_items
-from riskatlas.llm.lines import drop_repeated_lines, repeated_lines
-from riskatlas.llm.set_links import parity_bits
+from riskatlas.llm.lines import drop_repeated_lines, repeated_lines, shingle_sets
+from riskatlas.llm.set_links import digest_column, parity_bits
 from riskatlas.llm.shingle_join import shingle_groups
 
 DOC = "doc_id long, text string"
@@ -110,22 +110,23 @@ def test_line_groups_match_brute_force(spark):
 
 def test_bucket_search_finds_all_links_between_components(spark, monkeypatch):
     """Sets of one bucket in several blocks, some of them grouped already."""
-    monkeypatch.setattr(bucket_search, "BLOCK_SETS", 7)
+    monkeypatch.setattr(bucket_search, "BLOCK_BYTES", 7 * 700 * 8)
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 900, dtype=np.uint64)
     sets = [np.unique(base[rng.random(900) < share]) for share in (0.95, 0.9, 0.8, 0.6) for _ in range(10)]
     group = [i % 3 if i < 10 else i for i in range(len(sets))]
-    entries = spark.createDataFrame([(b, i, group[i]) for b in (1, 2) for i in range(len(sets))],
-                                    "bucket long, node long, component long")
-    digests = spark.createDataFrame([(i, len(s), parity_bits(s)) for i, s in enumerate(sets)],
-                                    "node long, size long, bits binary")
+    entries = spark.createDataFrame([(b, i, group[i], group[i] != 0) for b in (1, 2) for i in range(len(sets))],
+                                    "bucket long, node long, component long, stray boolean")
+    texts = spark.createDataFrame([(i, s.tobytes(), s.nbytes) for i, s in enumerate(sets)],
+                                  "node long, line binary, bytes int")
     links = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if group[i] != group[j]
              and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
-    every = {tuple(r) for r in bucket_search.possible_links_between(entries, digests, 80, False).collect()}
-    closest = bucket_search.possible_links_between(entries, digests, 80, True).collect()
-    assert len(links) > 50 and links <= every
-    assert {(min(r), max(r)) for r in closest} <= every
-    assert len({(r.node, group[r.other]) for r in closest}) == len(closest)
+    found = {(min(r), max(r)) for r in bucket_search.links_in_buckets(
+        entries, texts, lambda data, offsets: (data.view(np.uint64), offsets // 8), 80).collect()}
+    known = list(enumerate(group))
+    assert len(links) > 50 and found <= links and len(found) < len(links)
+    assert smallest_reachable(range(len(sets)), known + list(found)) == smallest_reachable(
+        range(len(sets)), known + list(links))
 
 
 def test_near_copies_of_a_line_are_found(spark):
@@ -186,3 +187,29 @@ def test_clean_documents_pass(spark):
     items = spark.createDataFrame([(1, "Exact item")], "item_id long, text string")
     assert sorted(r.doc_id for r in clean_documents(docs, items).collect()) == [1, 3]
     assert clean_documents(docs, items.limit(0)).count() == 3
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 700])
+def test_blocks_of_a_bucket_give_no_more_links_than_lines(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(bucket_search, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(11)
+    lines = []
+    for size in (40, 12, 3):
+        base = "".join(rng.choices("abcdefgh ", k=150))
+        lines += [base[:i] + "#" + base[i + 1:] for i in range(10, 10 + size)]
+    entries = spark.createDataFrame([(1, i, i, True) for i in range(len(lines))],
+                                    "bucket long, node long, component long, stray boolean")
+    texts = spark.createDataFrame([(i, line, len(line)) for i, line in enumerate(lines)],
+                                  "node long, line string, bytes int")
+    links = bucket_search.links_in_buckets(entries, texts, shingle_sets, 80).collect()
+    want = [0] * 40 + [40] * 12 + [52] * 3
+    assert smallest_reachable(range(len(lines)), [tuple(link) for link in links]) == dict(enumerate(want))
+    if block_bytes > 700:
+        assert len(links) == len(lines) - 3
+
+
+def test_digests_of_many_sets_equal_single_ones():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 2**63, n, dtype=np.uint64) for n in (0, 1, 64, 65, 128, 129, 1000, 0)]
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    assert digest_column(np.concatenate(sets), bounds).to_pylist() == [parity_bits(s) for s in sets]
