@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskatlas.llm.components import with_component
-from riskatlas.llm.set_links import alike, parity_bits
+from riskatlas.llm.set_links import alike, digest_column
 from riskatlas.llm.text_arrays import SHINGLED_BYTES, column_bytes, text_groups
 
 #: Text of each side that meets in one block.
 BLOCK_BYTES = 1 << 20
 #: Up to so many sets are compared exactly at once.
 FEW_SETS = 8
+#: Digest words of all pairs that are compared at once.
+COMPARED_WORDS = 1 << 18
 
 #: Cuts texts (bytes, offsets) into sorted sets of hashes, and tells where each one begins.
 SetsOf = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -42,38 +44,43 @@ def unsettled_entries(led: DataFrame, known: DataFrame) -> DataFrame:
     return grouped.join(several, "bucket")
 
 
-def _near_rows(items: np.ndarray, bounds: np.ndarray, strays: np.ndarray, percent: int) -> Iterator[
-        tuple[int, np.ndarray]]:
-    """For each stray, the rows whose digests allow a link; in a small block, all rows."""
+def _near_pairs(items: np.ndarray, bounds: np.ndarray, strays: np.ndarray, percent: int) -> Iterator[
+        tuple[np.ndarray, np.ndarray]]:
+    """Rows of strays and of others whose digests allow a link; in a small block, all pairs."""
     sizes = np.diff(bounds)
     if len(sizes) <= FEW_SETS:
-        yield from ((row, np.arange(len(sizes))) for row in strays)
+        yield np.repeat(np.flatnonzero(strays), len(sizes)), np.tile(np.arange(len(sizes)), strays.sum())
         return
-    digests = [np.frombuffer(parity_bits(items[a:b]), np.uint64) for a, b in zip(bounds, bounds[1:])]
+    digests = [np.frombuffer(bits, np.uint64) for bits in digest_column(
+        items[bounds[0]:bounds[-1]], bounds).to_pylist()]
     widths = np.array([len(d) for d in digests])
     tables = {int(w): (np.flatnonzero(widths == w), np.stack([d for d in digests if len(d) == w]))
               for w in np.unique(widths)}
-    for row in strays:
-        width, near = len(digests[row]), []
+    for width, (own_rows, own) in tables.items():
+        own_rows, own = own_rows[strays[own_rows]], own[strays[own_rows]]
         # Sets whose digests are more unequal than this can't be similar.
         for cells in {width // 2, width, width * 2} & tables.keys():
             rows, others = tables[cells]
-            own = digests[row][None, :]
+            probes = own
             if cells > width:
                 others = others[:, :width] ^ others[:, width:]
             elif cells < width:
-                own = own[:, :cells] ^ own[:, cells:]
-            differ = np.bitwise_count(others ^ own).sum(axis=1, dtype=np.int64)
-            near.append(rows[differ * (100 + percent) <= (sizes[rows] + sizes[row]) * (100 - percent)])
-        yield row, np.concatenate(near)
+                probes = own[:, :cells] ^ own[:, cells:]
+            step = max(1, COMPARED_WORDS // others.size)
+            for low in range(0, len(probes), step):
+                differ = np.bitwise_count(probes[low:low + step, None] ^ others[None]).sum(axis=2, dtype=np.int64)
+                total = sizes[own_rows[low:low + step], None] + sizes[rows]
+                left, right = np.nonzero(differ * (100 + percent) <= total * (100 - percent))
+                yield own_rows[low + left], rows[right]
 
 
 def _block_links(nodes: np.ndarray, groups: np.ndarray, strays: np.ndarray, items: np.ndarray,
                  bounds: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links between a block's components: enough to join all that its exact links join."""
     groups = groups.copy()
-    for row, near in _near_rows(items, bounds, np.flatnonzero(strays), percent):
-        for other in near[groups[near] != groups[row]].tolist():
+    for left, right in _near_pairs(items, bounds, strays, percent):
+        apart = groups[left] != groups[right]
+        for row, other in zip(left[apart].tolist(), right[apart].tolist()):
             if groups[other] != groups[row] and alike(items[bounds[row]:bounds[row + 1]],
                                                       items[bounds[other]:bounds[other + 1]], percent):
                 yield int(nodes[row]), int(nodes[other])
